@@ -27,23 +27,26 @@ def dedup_by_key(
     df: DataFrame,
     keys: Sequence[str],
     latest_by: Sequence[str] = ("ModifiedDate",),
+    tie_break: Sequence[str] = ("rowguid",),
 ) -> DataFrame:
     """Keep one row per key: the one with the largest ``latest_by`` values.
 
     NULL key values group together.  Key columns absent from ``df`` are ignored;
     with none present the input is returned unchanged.  Remaining ties are broken
-    by every other orderable column, so the survivor does not depend on
-    partitioning.  ``row_number() = 1`` lets Spark insert a partial group limit
+    by the ``tie_break`` columns, then every other orderable column, ascending
+    with NULLs last, so the survivor does not depend on partitioning.  ``row_number() = 1`` lets Spark insert a partial group limit
     before the shuffle, so a hot key is cut to one row per map task first.
     """
     present = [k for k in keys if k in df.columns]
     if not present:
         return df
     latest = [c for c in latest_by if c in df.columns and c not in present]
-    ties = [
+    first = [c for c in tie_break if c in df.columns and c not in present and c not in latest]
+    ties = first + [
         f.name
         for f in df.schema.fields
-        if f.name not in present and f.name not in latest and _orderable(f.dataType)
+        if f.name not in present and f.name not in latest and f.name not in first
+        and _orderable(f.dataType)
     ]
     order = [F.col(quote_identifier(c)).desc_nulls_last() for c in latest]
     order += [F.col(quote_identifier(c)).asc_nulls_last() for c in ties]
