@@ -1,0 +1,20 @@
+"""Expressions about people: genders implied by courtesy titles."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Courtesy titles that imply a gender, written without dots in upper case.
+# English and Spanish forms: Mr, Sr (Señor) are male; Ms, Mrs, Miss, Sra, Srta are female.
+MALE_TITLES = ("MR", "SR")
+FEMALE_TITLES = ("MS", "MRS", "MISS", "SRA", "SRTA")
+
+
+def gender_from_title(title: Column) -> Column:
+    """'M' or 'F' when the title implies it, else NULL (for example 'Dr.' or no title).
+
+    Case, dots and surrounding spaces of the title are ignored.
+    """
+    t = F.upper(F.trim(F.regexp_replace(title, r"\.", "")))
+    return F.when(t.isin(*MALE_TITLES), F.lit("M")).when(t.isin(*FEMALE_TITLES), F.lit("F"))

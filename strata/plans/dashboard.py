@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from strata.functions.people import gender_from_title
 from strata.operators import summaries
 from strata.plans.gold import star_tables
 from strata.plans.runs import run_time
@@ -57,6 +60,22 @@ def slice_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     )
 
 
+# Gender of the dashboard's gender slice.
+SLICE_GENDER = "F"
+
+
+def slice_sales_by_gender(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sales lines of customers whose title implies the requested gender.
+
+    The customer tables carry no gender, so it is derived from the courtesy
+    title (Mr/Sr male, Ms/Mrs/Miss/Sra female, case and dots ignored);
+    customers without such a title match no gender.
+    """
+    s = _star(spark, raw_root)
+    customers = s["dim_customer"].withColumn("gender", gender_from_title(F.col("title")))
+    return summaries.slice_sales(s["fact_sales"], customers, s["dim_product"], gender=[SLICE_GENDER])
+
+
 def sales_overview_kpis(spark: SparkSession, raw_root: str) -> DataFrame:
     """One-row overview: total net sales and product, customer and category counts."""
     s = _star(spark, raw_root)

@@ -216,6 +216,22 @@ def order_date_bounds(spark: SparkSession, raw_root: str) -> DataFrame:
     return star.order_date_bounds(silver_frames(spark, raw_root)["SalesOrderHeader"])
 
 
+def monthly_sales_from_raw(header: DataFrame, detail: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Clean raw order headers and lines, build the sales fact and summarise it per month.
+
+    For order data from any system once it is shaped like the sales source's
+    SalesOrderHeader and SalesOrderDetail tables.
+    """
+    from strata.operators.clean import drop_lineage, snake_case_columns
+    from strata.plans.silver import clean_table
+    from strata.specs import SALES_SPECS
+
+    at = at or run_time()
+    h = snake_case_columns(drop_lineage(clean_table(header, SALES_SPECS["SalesOrderHeader"], at)))
+    d = snake_case_columns(drop_lineage(clean_table(detail, SALES_SPECS["SalesOrderDetail"], at)))
+    return summaries.monthly_sales_summary(star.fact_sales(d, h, at))
+
+
 def silver_to_gold_query(spark: SparkSession, raw_root: str) -> DataFrame:
     """Write Silver from the raw extracts, then build and write the seven Gold tables."""
     from strata.plans.silver import bronze_to_silver, land_extracts
