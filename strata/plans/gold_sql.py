@@ -163,3 +163,25 @@ FROM (SELECT *, row_number() OVER (PARTITION BY s_suppkey ORDER BY s_name, s_acc
       FROM supplier WHERE s_suppkey IS NOT NULL)
 WHERE rn = 1
 """
+
+GOLD_ROW_COUNTS_CTE = """,
+gold_counts AS (
+  SELECT 'dim_customer' AS table_name, (SELECT count(*) FROM dim_customer) AS n
+  UNION ALL SELECT 'dim_product', (SELECT count(*) FROM dim_product)
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date)
+  UNION ALL SELECT 'fact_sales', (SELECT count(*) FROM fact_sales)
+  UNION ALL SELECT 'customer_sales_summary', (SELECT count(*) FROM (SELECT customer_id FROM fact_sales GROUP BY customer_id))
+  UNION ALL SELECT 'product_sales_summary', (SELECT count(*) FROM (SELECT product_id FROM fact_sales GROUP BY product_id))
+  UNION ALL SELECT 'monthly_sales_summary', (SELECT count(*) FROM (SELECT order_year, order_month FROM fact_sales GROUP BY ALL))
+)
+"""
+
+# Report of the Gold job: rows written per Gold table.
+SILVER_TO_GOLD_SQL = "WITH " + STAR_CTES + GOLD_ROW_COUNTS_CTE + """
+SELECT table_name, CAST(n AS BIGINT) AS rows_written FROM gold_counts
+"""
+
+# Rows each published Gold view shows.
+GOLD_VIEWS_SQL = "WITH " + STAR_CTES + GOLD_ROW_COUNTS_CTE + """
+SELECT table_name AS view_name, CAST(n AS BIGINT) AS row_count FROM gold_counts
+"""

@@ -221,3 +221,21 @@ SELECT table_name, CAST(total_rows AS BIGINT) AS total_rows, CAST(distinct_keys
        CAST(repeated_keys AS BIGINT) AS repeated_keys, CAST(conflicting_keys AS BIGINT) AS conflicting_keys
 FROM profile
 """
+
+# Report of the Silver job: raw rows read, rows kept and removed per table.
+BRONZE_TO_SILVER_SQL = "WITH " + SILVER_CTES + """,
+counts AS (
+  SELECT 'SalesLT' AS schema_name, 'Customer' AS table_name, (SELECT count(*) FROM sales_customer) AS source_rows, (SELECT count(*) FROM s_customer) AS kept_rows
+  UNION ALL SELECT 'SalesLT', 'Address', (SELECT count(*) FROM sales_address), (SELECT count(*) FROM s_address)
+  UNION ALL SELECT 'SalesLT', 'CustomerAddress', (SELECT count(*) FROM sales_customer_address), (SELECT count(*) FROM s_customer_address)
+  UNION ALL SELECT 'SalesLT', 'Product', (SELECT count(*) FROM sales_product), (SELECT count(*) FROM s_product)
+  UNION ALL SELECT 'SalesLT', 'ProductCategory', (SELECT count(*) FROM sales_product_category), (SELECT count(*) FROM s_product_category)
+  UNION ALL SELECT 'SalesLT', 'ProductModel', (SELECT count(*) FROM sales_product_model), (SELECT count(*) FROM s_product_model)
+  UNION ALL SELECT 'SalesLT', 'SalesOrderHeader', (SELECT count(*) FROM sales_order_header), (SELECT count(*) FROM s_order_header)
+  UNION ALL SELECT 'SalesLT', 'SalesOrderDetail', (SELECT count(*) FROM sales_order_detail), (SELECT count(*) FROM s_order_detail)
+  UNION ALL SELECT 'dbo', 'ErrorLog', (SELECT count(*) FROM error_log), (SELECT count(*) FROM s_error_log)
+)
+SELECT schema_name, table_name, CAST(source_rows AS BIGINT) AS source_rows, CAST(kept_rows AS BIGINT) AS kept_rows,
+       CAST(source_rows - kept_rows AS BIGINT) AS removed_rows
+FROM counts
+"""
