@@ -64,6 +64,11 @@ CASES = {
     "list_schema_tables": (refresh.list_schema_tables, refresh_sql.LIST_SCHEMA_TABLES_SQL, ()),
     "parallel_source_read": (refresh.parallel_source_read, refresh_sql.PARALLEL_SOURCE_READ_SQL, ()),
     "land_bronze_table": (refresh.land_bronze_table, refresh_sql.LAND_BRONZE_TABLE_SQL, ()),
+    "bronze_to_silver": (silver.bronze_to_silver_query, silver_sql.BRONZE_TO_SILVER_SQL, ()),
+    "silver_to_gold": (gold.silver_to_gold_query, gold_sql.SILVER_TO_GOLD_SQL, ()),
+    "publish_gold_views": (refresh.publish_gold_views, gold_sql.GOLD_VIEWS_SQL, ()),
+    "full_refresh": (refresh.full_refresh_query, gold_sql.GOLD_VIEWS_SQL, ()),
+    "ingest_all_tables": (refresh.ingest_all_tables_query, refresh_sql.INGEST_ALL_TABLES_SQL, ()),
 }
 
 
