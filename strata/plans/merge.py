@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import quote_identifier
 from strata.operators import clean, dedup, quality
 from strata.plans.runs import run_time
-from strata.sources.storage import delete_path, path_exists
+from strata.sources.storage import delete_path, path_exists, _fs
 from strata.specs import TableSpec
 
 BUCKET = "_bucket"
@@ -60,19 +60,25 @@ def _flag_and_trim(df: DataFrame, spec: TableSpec) -> DataFrame:
     return clean.trim_text_columns(flagged, spec.text_columns)
 
 
+def has_buckets(spark: SparkSession, path: str) -> bool:
+    """True when a keyed table exists and holds at least one bucket folder."""
+    if not path_exists(spark, path):
+        return False
+    fs, hpath = _fs(spark, path)
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(hpath))
+
+
 def write_keyed_table(df: DataFrame, path: str, spec: TableSpec, at: datetime | None = None,
                       buckets: int = DEFAULT_BUCKETS) -> str:
     """First load: the latest version per key of raw ``df``, flagged, bucketed, written whole."""
     if not spec.keys:
         raise ValueError(f"{spec.qualified_name} has no key to merge on")
     at = at or run_time()
-    latest = dedup.dedup_by_key(prepared(df, spec, at, buckets), spec.keys, spec.latest_by)
-    (
-        _flag_and_trim(latest, spec)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    latest = _flag_and_trim(dedup.dedup_by_key(prepared(df, spec, at, buckets), spec.keys, spec.latest_by), spec)
+    latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    if not has_buckets(latest.sparkSession, path):
+        # No rows: keep the schema in one empty file so the table stays readable.
+        latest.drop(BUCKET).limit(0).write.mode("overwrite").parquet(path)
     return path
 
 
@@ -94,7 +100,7 @@ def merge_into_keyed_table(
     bucket half merged: the final step replaces whole bucket folders.
     """
     at = at or run_time()
-    if not path_exists(spark, path):
+    if not has_buckets(spark, path):
         write_keyed_table(batch, path, spec, at, buckets)
         return list(range(buckets))
     incoming = prepared(batch, spec, at, buckets).withColumn(_ORIGIN, F.lit(1))
@@ -129,6 +135,6 @@ def merge_into_keyed_table(
 def read_keyed_table(spark: SparkSession, path: str, buckets: list[int] | None = None) -> DataFrame:
     """The Silver rows of a keyed table: valid winners, helper columns dropped."""
     df = spark.read.parquet(path)
-    if buckets is not None:
+    if buckets is not None and BUCKET in df.columns:
         df = df.where(F.col(BUCKET).isin(buckets))
     return df.where(~F.col(REJECTED)).drop(REJECTED, BUCKET)

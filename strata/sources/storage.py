@@ -29,6 +29,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def _fs(spark: SparkSession, path: str):
+    """Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
