@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import joins, star, summaries
-from strata.plans.runs import read_commit, run_time, write_and_read, write_commit
+from strata.plans.runs import read_commit, run_concurrently, run_time, write_and_read, write_commit
 from strata.plans.silver import silver_frames
 from strata.sources import extracts, files
 from strata.sources.storage import fresh_dir
@@ -71,15 +71,18 @@ def build_gold(
     """
     at = at or run_time()
     run_id = run_id or uuid.uuid4().hex
-    counts = {}
-    for name, df in star_tables(silver, at).items():
-        counts[name] = _write_gold(spark, df, gold_root, schema, name, run_id, fmt)
+    def write_all(tables: dict[str, DataFrame]) -> dict[str, int]:
+        return run_concurrently({
+            name: (lambda name=name, df=df: _write_gold(spark, df, gold_root, schema, name, run_id, fmt))
+            for name, df in tables.items()
+        })
+
+    counts = write_all(star_tables(silver, at))
 
     def read(name):
         return files.scan_table(spark, gold_root, schema, name, fmt)
 
-    for name, df in summary_tables(read("fact_sales"), read("dim_customer"), read("dim_product")).items():
-        counts[name] = _write_gold(spark, df, gold_root, schema, name, run_id, fmt)
+    counts.update(write_all(summary_tables(read("fact_sales"), read("dim_customer"), read("dim_product"))))
     return spark.createDataFrame(
         [(n, counts[n]) for n in GOLD_TABLES], "table_name string, rows_written bigint"
     )

@@ -14,6 +14,7 @@ CustomerID) share bucket numbers and can be read together bucket by bucket.
 
 from __future__ import annotations
 
+import json
 import uuid
 from datetime import datetime
 
@@ -23,15 +24,52 @@ from pyspark.sql import functions as F
 from strata.functions.text import quote_identifier
 from strata.operators import clean, dedup, quality
 from strata.plans.runs import run_time
-from strata.sources.storage import delete_path, path_exists, _fs
+from strata.sources.storage import _fs, delete_path, path_exists, read_text_file, write_text_file
 from strata.specs import TableSpec
 
 BUCKET = "_bucket"
 REJECTED = "_rejected"
 _ORIGIN = "__origin"
 
-# Buckets per keyed table; a merge rewrites at most the buckets its batch touches.
-DEFAULT_BUCKETS = 64
+# Bucket count of a new keyed table: about BUCKET_BYTES of input per bucket,
+# a power of two between MIN_BUCKETS and MAX_BUCKETS.  A merge rewrites at
+# most the buckets its batch touches.
+BUCKET_BYTES = 256 * 1024 * 1024
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+META_FILE = "_keyed.json"
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan, in bytes."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def choose_buckets(df: DataFrame) -> int:
+    """Bucket count for a new keyed table from the estimated size of its input."""
+    wanted = max(1, estimated_bytes(df) // BUCKET_BYTES)
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, 1 << (wanted - 1).bit_length()))
+
+
+def table_buckets(spark: SparkSession, path: str) -> int | None:
+    """Bucket count recorded when a keyed table was created, or None."""
+    text = read_text_file(spark, f"{path.rstrip('/')}/{META_FILE}")
+    return None if text is None else int(json.loads(text)["buckets"])
+
+
+def clustered_by_bucket(df: DataFrame, buckets: int, keys: list[str]) -> DataFrame:
+    """Shuffle rows so each bucket is written by few tasks, giving few files per bucket.
+
+    Without this every task would write a file into every bucket it holds
+    rows for.  Each bucket is spread over shuffle-partitions / buckets tasks
+    by a salt on the key, so the write keeps the session's parallelism and no
+    single task writes a whole large bucket.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = max(1, partitions // buckets)
+    if spread == 1:
+        return df.repartition(F.col(BUCKET))
+    salt = F.pmod(F.xxhash64(*[F.col(quote_identifier(k)) for k in keys]), F.lit(spread))
+    return df.repartition(F.col(BUCKET), salt)
 
 
 def key_bucket(spec: TableSpec, buckets: int) -> Column:
@@ -69,16 +107,23 @@ def has_buckets(spark: SparkSession, path: str) -> bool:
 
 
 def write_keyed_table(df: DataFrame, path: str, spec: TableSpec, at: datetime | None = None,
-                      buckets: int = DEFAULT_BUCKETS) -> str:
-    """First load: the latest version per key of raw ``df``, flagged, bucketed, written whole."""
+                      buckets: int | None = None) -> str:
+    """First load: the latest version per key of raw ``df``, flagged, bucketed, written whole.
+
+    The bucket count (chosen from the input size unless given) is recorded
+    next to the data, so later merges bucket their batches the same way.
+    """
     if not spec.keys:
         raise ValueError(f"{spec.qualified_name} has no key to merge on")
     at = at or run_time()
+    spark = df.sparkSession
+    buckets = buckets or choose_buckets(df)
     latest = _flag_and_trim(dedup.dedup_by_key(prepared(df, spec, at, buckets), spec.keys, spec.latest_by), spec)
-    latest.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-    if not has_buckets(latest.sparkSession, path):
+    clustered_by_bucket(latest, buckets, list(spec.keys)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    if not has_buckets(spark, path):
         # No rows: keep the schema in one empty file so the table stays readable.
         latest.drop(BUCKET).limit(0).write.mode("overwrite").parquet(path)
+    write_text_file(spark, f"{path.rstrip('/')}/{META_FILE}", json.dumps({"buckets": buckets, "keys": list(spec.keys)}))
     return path
 
 
@@ -88,7 +133,7 @@ def merge_into_keyed_table(
     path: str,
     spec: TableSpec,
     at: datetime | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> list[int]:
     """Merge raw changed rows into a keyed table; returns the bucket numbers rewritten.
 
@@ -101,8 +146,11 @@ def merge_into_keyed_table(
     """
     at = at or run_time()
     if not has_buckets(spark, path):
-        write_keyed_table(batch, path, spec, at, buckets)
-        return list(range(buckets))
+        write_keyed_table(batch, path, spec, at, buckets or table_buckets(spark, path))
+        return list(range(table_buckets(spark, path)))
+    buckets = table_buckets(spark, path) or buckets
+    if buckets is None:
+        raise ValueError(f"{path} records no bucket count; pass buckets")
     incoming = prepared(batch, spec, at, buckets).withColumn(_ORIGIN, F.lit(1))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
@@ -120,7 +168,8 @@ def merge_into_keyed_table(
         tie_break=(_ORIGIN, "rowguid"),
     ).drop(_ORIGIN)
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    _flag_and_trim(merged, spec).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    clustered_by_bucket(_flag_and_trim(merged, spec), buckets, list(spec.keys)).write.mode(
+        "overwrite").partitionBy(BUCKET).parquet(staging)
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")

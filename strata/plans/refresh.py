@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.gold import silver_to_gold
-from strata.plans.runs import run_time, write_and_read
+from strata.plans.runs import run_concurrently, run_time, write_and_read
 from strata.plans.silver import bronze_to_silver
 from strata.sources import catalog, extracts, files, jdbc, views
 from strata.sources.storage import fresh_dir
@@ -52,16 +52,18 @@ def ingest_all_tables(spark: SparkSession, source, bronze_root: str) -> DataFram
     The table list is catalog metadata (one row per table) and is the only
     thing brought to the driver; each copy is one write that counts its rows.
     """
-    report = []
-    for r in source.tables().collect():
-        df = source.read(r.schema_name, r.table_name)
+    listed = [(r.schema_name, r.table_name) for r in source.tables().collect()]
+
+    def copy(schema: str, table: str) -> tuple:
+        df = source.read(schema, table)
         if df is None:
-            report.append((r.schema_name, r.table_name, None, False))
-            continue
+            return (schema, table, None, False)
         obs = Observation()
-        files.write_bronze(df.observe(obs, F.count(F.lit(1)).alias("rows")), bronze_root, r.schema_name, r.table_name)
-        report.append((r.schema_name, r.table_name, int(obs.get["rows"]), True))
-    return spark.createDataFrame(report, INGEST_SCHEMA)
+        files.write_bronze(df.observe(obs, F.count(F.lit(1)).alias("rows")), bronze_root, schema, table)
+        return (schema, table, int(obs.get["rows"]), True)
+
+    done = run_concurrently({f"{s}\x00{t}": (lambda s=s, t=t: copy(s, t)) for s, t in listed})
+    return spark.createDataFrame([done[f"{s}\x00{t}"] for s, t in listed], INGEST_SCHEMA)
 
 
 def full_refresh(spark: SparkSession, source, lake_root: str, run_id: str | None = None) -> DataFrame:

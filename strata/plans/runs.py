@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +15,26 @@ from strata.sources.files import overwrite_table
 from strata.sources.storage import read_text_file, write_text_file
 
 
+T = TypeVar("T")
+
+# Independent table writes submitted to Spark at once; Spark schedules their
+# tasks together, so small tables do not wait behind large ones.
+CONCURRENT_JOBS = 8
+
+
+def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = CONCURRENT_JOBS) -> dict[str, T]:
+    """Run independent Spark actions from several driver threads; results by name.
+
+    The first failure is raised after every task has finished, so no write is
+    abandoned half way by its caller.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+    return {k: fut.result() for k, fut in futures.items()}
+
+
 def run_time() -> datetime:
     """One timestamp for every row a run stamps."""
     return datetime.now(timezone.utc).replace(microsecond=0)

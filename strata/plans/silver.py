@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import clean, dedup, quality
-from strata.plans.runs import read_commit, run_time, write_and_read, write_commit
+from strata.plans.runs import read_commit, run_concurrently, run_time, write_and_read, write_commit
 from strata.sources import extracts, files
 from strata.sources.storage import fresh_dir
 from strata.specs import SALES_SPECS, TableSpec, spec_for
@@ -174,22 +174,33 @@ def bronze_to_silver(
     """
     at = at or run_time()
     run_id = run_id or uuid.uuid4().hex
-    found = files.discover_layer_tables(spark, bronze_root, schemas).collect()
-    rows = []
-    for r in found:
-        name = f"{r.schema_name}.{r.table_name}"
+    found = [(r.schema_name, r.table_name) for r in files.discover_layer_tables(spark, bronze_root, schemas).collect()]
+
+    def one(schema: str, table: str) -> dict:
+        name = f"{schema}.{table}"
         record = read_commit(spark, silver_root, run_id, name)
         if record is None:
-            record = clean_one(spark, bronze_root, silver_root, r.schema_name, r.table_name, at, fmt)
+            record = clean_one(spark, bronze_root, silver_root, schema, table, at, fmt)
             write_commit(spark, silver_root, run_id, name, record)
-        rows.append(tuple(record[k] for k in ("schema_name", "table_name", "source_rows", "kept_rows", "removed_rows")))
+        return record
+
+    records = run_concurrently({f"{s}.{t}": (lambda s=s, t=t: one(s, t)) for s, t in found})
+    rows = [
+        tuple(records[f"{s}.{t}"][k] for k in ("schema_name", "table_name", "source_rows", "kept_rows", "removed_rows"))
+        for s, t in found
+    ]
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def land_extracts(spark: SparkSession, raw_root: str, bronze_root: str) -> None:
     """Land the nine cleaned source tables of an extract folder in Bronze unchanged."""
-    for schema, table in extracts.SILVER_SOURCES:
-        files.write_bronze(extracts.read_extract(spark, raw_root, schema, table), bronze_root, schema, table)
+    run_concurrently({
+        f"{schema}.{table}": (
+            lambda schema=schema, table=table: files.write_bronze(
+                extracts.read_extract(spark, raw_root, schema, table), bronze_root, schema, table)
+        )
+        for schema, table in extracts.SILVER_SOURCES
+    })
 
 
 def bronze_to_silver_query(spark: SparkSession, raw_root: str) -> DataFrame:
