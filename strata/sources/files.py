@@ -78,9 +78,13 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
     Unquoted empty fields are NULL and quoted empty fields are ''; spaces,
     tabs, quotes, commas and line breaks inside quoted fields survive.
     """
+    # Spark turns a field equal to nullValue into NULL, and a quoted empty field
+    # would equal the default (''); a control character that exports never
+    # contain keeps '' apart from NULL, while unquoted empty fields stay NULL.
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("nullValue", "\u0001")
         .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
