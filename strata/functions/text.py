@@ -50,3 +50,10 @@ def snake_case_names(names: list[str]) -> list[str]:
 def quote_identifier(name: str) -> str:
     """Backquote an identifier for Spark SQL, doubling embedded backquotes."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def new_guid():
+    """A random version-4 GUID as 8-4-4-4-12 hexadecimal text, new for every row."""
+    from pyspark.sql import functions as F
+
+    return F.expr("uuid()")

@@ -84,6 +84,15 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*snake_case_names(df.columns))
 
 
+def project_columns(df: DataFrame, mapping: "dict[str, str] | list[tuple[str, str]]") -> DataFrame:
+    """Select, order and rename columns: each (source, target) pair in order.
+
+    A source may be qualified by a join alias, such as 'a.address_line1'.
+    """
+    pairs = list(mapping.items()) if isinstance(mapping, dict) else list(mapping)
+    return df.select(*[F.col(src).alias(dst) for src, dst in pairs])
+
+
 def stamp_gold(df: DataFrame, at: datetime) -> DataFrame:
     """Append gold_processed_at, one run time on every row."""
     return df.withColumn("gold_processed_at", F.lit(at).cast("timestamp"))

@@ -29,6 +29,26 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.where(condition)
 
 
+def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any listed column."""
+    return apply_rules(df, [Rule(c, "not_null") for c in cols])
+
+
+def require_null_or_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows whose listed columns are NULL or zero or above."""
+    return apply_rules(df, [Rule(c, "null_or_non_negative") for c in cols])
+
+
+def require_non_negative(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows whose listed columns are zero or above; NULL fails."""
+    return apply_rules(df, [Rule(c, "non_negative") for c in cols])
+
+
+def require_positive(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Keep rows whose listed columns are above zero; zero and NULL fail."""
+    return apply_rules(df, [Rule(c, "positive") for c in cols])
+
+
 def validate(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply a table's rules, then standardise its text columns."""
     return trim_text_columns(apply_rules(df, spec.rules), spec.text_columns)
@@ -69,6 +89,23 @@ def validate_product_model(df: DataFrame) -> DataFrame:
     return validate(df, SALES_SPECS["ProductModel"])
 
 
+def row_count_report(before: DataFrame, after: DataFrame, schema: str, table: str) -> DataFrame:
+    """One row: schema_name, table_name, source_rows, kept_rows, removed_rows.
+
+    Jobs observe these counts on their single write instead; this form is for
+    comparing any two frames.
+    """
+    src = before.agg(F.count(F.lit(1)).alias("source_rows"))
+    kept = after.agg(F.count(F.lit(1)).alias("kept_rows"))
+    both = src.select("source_rows", F.lit(None).cast("bigint").alias("kept_rows")).unionByName(
+        kept.select(F.lit(None).cast("bigint").alias("source_rows"), "kept_rows")
+    ).agg(F.max("source_rows").alias("source_rows"), F.max("kept_rows").alias("kept_rows"))
+    return both.select(
+        F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"), "source_rows", "kept_rows",
+        (F.col("source_rows") - F.col("kept_rows")).alias("removed_rows"),
+    )
+
+
 def reject_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per rule of ``spec``: table_name, rule, rejected_rows.
 

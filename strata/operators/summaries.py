@@ -19,6 +19,27 @@ from strata.functions.money import round_money
 APPROX_RSD = 0.01
 
 
+_MEASURES = {"sum": F.sum, "avg": F.avg, "max": F.max, "min": F.min, "count": F.count}
+
+
+def grouped_measures(df: DataFrame, keys: Sequence[str], measures: dict[str, tuple[str, str]],
+                     rounded: Sequence[str] = ()) -> DataFrame:
+    """Grouped sums, means, maxima, minima and counts: ``{output: (function, column)}``.
+
+    Outputs named in ``rounded`` are rounded half-up to 2 places after aggregating.
+    """
+    aggs = []
+    for out, (fn, col) in measures.items():
+        expr = _MEASURES[fn](col)
+        aggs.append((round_money(expr) if out in rounded else expr).alias(out))
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def grouped_count_distinct(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> DataFrame:
+    """Exact distinct counts of non-NULL values per group: ``{output: column}``."""
+    return df.groupBy(*keys).agg(*[F.countDistinct(c).alias(o) for o, c in cols.items()])
+
+
 def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per customer with sales: distinct orders, units, net total, mean line value, last order.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import quote_identifier, snake_case_names
+from strata.functions.text import new_guid, quote_identifier, snake_case_names
 from strata.sources.storage import child_folders
 
 
@@ -133,7 +133,7 @@ def append_rows(
     new = rows.withColumns(
         {
             id_col: (F.lit(base + 1) + F.monotonically_increasing_id()).cast(id_type),
-            guid_col: F.expr("uuid()"),
+            guid_col: new_guid(),
             modified_col: F.lit(at).cast(existing.schema[modified_col].dataType),
         }
     ).select(*[quote_identifier(c) for c in columns])

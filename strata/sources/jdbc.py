@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import quote_identifier
+from datetime import datetime
+
+from strata.functions.text import new_guid, quote_identifier
 
 
 def range_slices(column: str, lower: int, upper: int, n: int) -> list[str]:
@@ -85,3 +87,22 @@ def scan_jdbc_table(
 def list_jdbc_tables(spark: SparkSession, url: str, catalog_query: str, properties: Mapping[str, str] | None = None) -> DataFrame:
     """Run the source's catalog query: one row per (schema_name, table_name)."""
     return spark.read.jdbc(url, f"({catalog_query}) catalog", properties=dict(properties or {}))
+
+
+def append_rows_jdbc(
+    rows: DataFrame,
+    url: str,
+    schema: str,
+    table: str,
+    guid_col: str,
+    modified_col: str,
+    at: datetime,
+    properties: Mapping[str, str] | None = None,
+) -> None:
+    """Append rows to a source table over JDBC with a new GUID and modification time each.
+
+    The id column is left out, so the database assigns it (an identity
+    column); every task inserts its own partition in batches.
+    """
+    out = rows.withColumns({guid_col: new_guid(), modified_col: F.lit(at)})
+    out.write.mode("append").jdbc(url, f'"{schema}"."{table}"', properties=dict(properties or {}))

@@ -263,3 +263,33 @@ def test_summary_plans_have_no_python_or_cartesian_steps(spark, star_inputs):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rule_kind_filters(spark):
+    df = spark.createDataFrame([(1, 0), (None, 1), (2, -1), (3, None)], "a int, b int")
+    assert quality.require_not_null(df, ["a"]).count() == 3
+    assert quality.require_null_or_non_negative(df, ["b"]).count() == 3
+    assert quality.require_non_negative(df, ["b"]).count() == 2
+    assert quality.require_positive(df, ["b"]).count() == 1
+
+
+def test_row_count_report(spark):
+    df = spark.range(10)
+    r = quality.row_count_report(df, df.where("id < 4"), "SalesLT", "T").first()
+    assert (r.source_rows, r.kept_rows, r.removed_rows) == (10, 4, 6)
+
+
+def test_grouped_measures_and_distinct_counts(spark):
+    df = spark.createDataFrame([("a", 1, Decimal("1.005")), ("a", 1, Decimal("1")), ("b", None, Decimal("2"))],
+                               "k string, o int, v decimal(19,4)")
+    got = {r.k: (r.total, r.top) for r in summaries.grouped_measures(
+        df, ["k"], {"total": ("sum", "v"), "top": ("max", "o")}, rounded=["total"]).collect()}
+    assert got == {"a": (Decimal("2.01"), 1), "b": (Decimal("2.00"), None)}
+    counts = {r.k: r.n for r in summaries.grouped_count_distinct(df, ["k"], {"n": "o"}).collect()}
+    assert counts == {"a": 1, "b": 0}
+
+
+def test_project_columns(spark):
+    df = spark.createDataFrame([(1, "x")], "AddressLine1 int, name string")
+    out = clean.project_columns(df, [("name", "product_name"), ("AddressLine1", "address_line_1")])
+    assert out.columns == ["product_name", "address_line_1"]
