@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 from collections.abc import Iterable
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +21,15 @@ def _col(name: str) -> Column:
 
 def trim_strings(df: DataFrame) -> DataFrame:
     """Trim ASCII spaces from both ends of every top-level string column."""
-    names = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not names:
+    fields = df.schema.fields
+    if not any(isinstance(f.dataType, T.StringType) for f in fields):
         return df
-    return df.withColumns({n: space_trim(_col(n)) for n in names})
+    # One projection written as SQL text: a single call, whatever the width.
+    return df.selectExpr(*[
+        f"trim({quote_identifier(f.name)}) AS {quote_identifier(f.name)}"
+        if isinstance(f.dataType, T.StringType) else quote_identifier(f.name)
+        for f in fields
+    ])
 
 
 def date_text_columns(df: DataFrame) -> list[str]:
@@ -63,13 +68,16 @@ def trim_postal_code(df: DataFrame, column: str = "PostalCode") -> DataFrame:
 
 def add_lineage(df: DataFrame, schema: str, table: str, at: datetime) -> DataFrame:
     """Append the processing time and the Bronze source of every row."""
-    return df.withColumns(
-        {
-            "_processed_at": F.lit(at).cast("timestamp"),
-            "_source_schema": F.lit(schema),
-            "_source_table": F.lit(table),
-            "_source_layer": F.lit("bronze"),
-        }
+    def text(v: str) -> str:
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    stamp = at.astimezone(timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+    return df.selectExpr(
+        "*",
+        f"CAST(TIMESTAMP_LTZ '{stamp}+00:00' AS TIMESTAMP) AS _processed_at",
+        f"{text(schema)} AS _source_schema",
+        f"{text(table)} AS _source_table",
+        "'bronze' AS _source_layer",
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,14 +48,14 @@ def dedup_by_key(
         if f.name not in present and f.name not in latest and f.name not in first
         and _orderable(f.dataType)
     ]
-    order = [F.col(quote_identifier(c)).desc_nulls_last() for c in latest]
-    order += [F.col(quote_identifier(c)).asc_nulls_last() for c in ties]
-    window = Window.partitionBy(*[F.col(quote_identifier(k)) for k in present]).orderBy(*order)
-    return (
-        df.withColumn(_RANK, F.row_number().over(window))
-        .where(F.col(_RANK) == 1)
-        .drop(_RANK)
+    order = [f"{quote_identifier(c)} DESC NULLS LAST" for c in latest]
+    order += [f"{quote_identifier(c)} ASC NULLS LAST" for c in ties]
+    # One SQL expression for the whole window keeps plan building cheap on the driver.
+    rank = F.expr(
+        f"row_number() OVER (PARTITION BY {', '.join(quote_identifier(k) for k in present)} "
+        f"ORDER BY {', '.join(order)})"
     )
+    return df.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

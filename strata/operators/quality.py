@@ -23,10 +23,7 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     active = applicable_rules(df, rules)
     if not active:
         return df
-    condition = active[0].passes()
-    for rule in active[1:]:
-        condition = condition & rule.passes()
-    return df.where(condition)
+    return df.where(" AND ".join(r.sql() for r in active))
 
 
 def require_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import joins, star, summaries
-from strata.plans.runs import read_commit, run_concurrently, run_time, write_and_read, write_commit
+from strata.plans.runs import LazyFrames, read_commit, run_concurrently, run_time, write_and_read, write_commit
 from strata.plans.silver import silver_frames
 from strata.sources import extracts, files
 from strata.sources.storage import fresh_dir
@@ -25,14 +25,14 @@ GOLD_TABLES = (
 )
 
 
-def star_tables(silver: dict[str, DataFrame], at: datetime) -> dict[str, DataFrame]:
-    """Dimensions and fact as lazy frames over snake-cased Silver frames."""
-    return {
-        "dim_customer": star.dim_customer(silver["Customer"], silver["CustomerAddress"], silver["Address"], at),
-        "dim_product": star.dim_product(silver["Product"], silver["ProductCategory"], silver["ProductModel"], at),
-        "dim_date": star.dim_date(silver["SalesOrderHeader"]),
-        "fact_sales": star.fact_sales(silver["SalesOrderDetail"], silver["SalesOrderHeader"], at),
-    }
+def star_tables(silver, at: datetime) -> LazyFrames:
+    """Dimensions and fact over snake-cased Silver frames, each planned on first use."""
+    return LazyFrames({
+        "dim_customer": lambda: star.dim_customer(silver["Customer"], silver["CustomerAddress"], silver["Address"], at),
+        "dim_product": lambda: star.dim_product(silver["Product"], silver["ProductCategory"], silver["ProductModel"], at),
+        "dim_date": lambda: star.dim_date(silver["SalesOrderHeader"]),
+        "fact_sales": lambda: star.fact_sales(silver["SalesOrderDetail"], silver["SalesOrderHeader"], at),
+    })
 
 
 def summary_tables(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> dict[str, DataFrame]:
@@ -77,7 +77,7 @@ def build_gold(
             for name, df in tables.items()
         })
 
-    counts = write_all(star_tables(silver, at))
+    counts = write_all(dict(star_tables(silver, at)))
 
     def read(name):
         return files.scan_table(spark, gold_root, schema, name, fmt)

@@ -35,6 +35,29 @@ def run_concurrently(tasks: Mapping[str, Callable[[], T]], workers: int = CONCUR
     return {k: fut.result() for k, fut in futures.items()}
 
 
+class LazyFrames(Mapping):
+    """A name-to-DataFrame mapping that builds each frame on first use.
+
+    Building a plan costs driver round trips even before any action, so a
+    query pays only for the tables it touches.
+    """
+
+    def __init__(self, builders: Mapping[str, Callable[[], "DataFrame"]]):
+        self._builders = dict(builders)
+        self._built: dict = {}
+
+    def __getitem__(self, name: str):
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def run_time() -> datetime:
     """One timestamp for every row a run stamps."""
     return datetime.now(timezone.utc).replace(microsecond=0)

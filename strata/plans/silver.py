@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import clean, dedup, quality
-from strata.plans.runs import read_commit, run_concurrently, run_time, write_and_read, write_commit
+from strata.plans.runs import LazyFrames, read_commit, run_concurrently, run_time, write_and_read, write_commit
 from strata.sources import extracts, files
 from strata.sources.storage import fresh_dir
 from strata.specs import SALES_SPECS, TableSpec, spec_for
@@ -33,18 +33,19 @@ def clean_table(df: DataFrame, spec: TableSpec, at: datetime) -> DataFrame:
     return clean.add_lineage(quality.validate(before_rules(df, spec), spec), spec.schema, spec.table, at)
 
 
-def silver_frames(spark: SparkSession, raw_root: str, at: datetime | None = None) -> dict[str, DataFrame]:
-    """Snake-cased Silver frames of the eight sales tables, built lazily from raw extracts.
+def silver_frames(spark: SparkSession, raw_root: str, at: datetime | None = None) -> LazyFrames:
+    """Snake-cased Silver frames of the eight sales tables, built from raw extracts on first use.
 
     Lineage columns are dropped: they never reach Gold.
     """
     at = at or run_time()
-    out = {}
-    for table in extracts.SALES_TABLES:
+
+    def build(table: str) -> DataFrame:
         spec = SALES_SPECS[table]
         raw = extracts.read_extract(spark, raw_root, spec.schema, table)
-        out[table] = clean.snake_case_columns(clean.drop_lineage(clean_table(raw, spec, at)))
-    return out
+        return clean.snake_case_columns(clean.drop_lineage(clean_table(raw, spec, at)))
+
+    return LazyFrames({t: (lambda t=t: build(t)) for t in extracts.SALES_TABLES})
 
 
 def _silver_query(spark: SparkSession, raw_root: str, schema: str, table: str) -> DataFrame:

@@ -29,6 +29,16 @@ class Rule:
     def name(self) -> str:
         return f"{self.column} {self.kind}"
 
+    def sql(self) -> str:
+        """The rule as a SQL predicate, true exactly when a row satisfies it."""
+        c = "`" + self.column.replace("`", "``") + "`"
+        return {
+            "not_null": f"{c} IS NOT NULL",
+            "null_or_non_negative": f"({c} IS NULL OR {c} >= 0)",
+            "non_negative": f"({c} IS NOT NULL AND {c} >= 0)",
+            "positive": f"({c} IS NOT NULL AND {c} > 0)",
+        }[self.kind]
+
     def passes(self) -> Column:
         """Column that is true exactly when a row satisfies the rule (never NULL)."""
         c = F.col(f"`{self.column}`")
