@@ -126,6 +126,17 @@ def monthly_sales_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def order_status_summary(fact_orders: DataFrame) -> DataFrame:
+    """Per month and order status: orders and their total due, from the order fact.
+
+    Header amounts are counted once per order here; the line fact repeats them.
+    """
+    return fact_orders.groupBy("order_year", "order_month", "status").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        round_money(F.sum("total_due")).alias("total_due"),
+    )
+
+
 def kpi_total_sales(fact: DataFrame) -> DataFrame:
     """One row: net sales over all lines, rounded once; NULL without lines."""
     return fact.agg(round_money(F.sum("net_sales_amount")).alias("total_sales"))

@@ -92,6 +92,14 @@ def approx_unique_customers_by_month(spark: SparkSession, raw_root: str) -> Data
     return summaries.approx_unique_customers_by_month(_star(spark, raw_root)["fact_sales"])
 
 
+def order_status_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders and total due per month and order status, to follow open and cancelled orders."""
+    from strata.operators.star import fact_orders
+
+    header = silver_frames(spark, raw_root)["SalesOrderHeader"]
+    return summaries.order_status_summary(fact_orders(header, run_time()))
+
+
 def orders_without_lines(spark: SparkSession, raw_root: str) -> DataFrame:
     """Silver orders that have no Silver order line."""
     s = silver_frames(spark, raw_root)

@@ -73,3 +73,10 @@ SELECT 'date_missing',
        CAST(count(*) FILTER (WHERE order_date_key NOT IN (SELECT date_key FROM dim_date)) AS BIGINT)
 FROM fact_sales
 """
+
+ORDER_STATUS_SUMMARY_SQL = "WITH " + SILVER_CTES + """
+SELECT CAST(year(OrderDate) AS INTEGER) AS order_year, CAST(month(OrderDate) AS INTEGER) AS order_month,
+       Status AS status, CAST(count(*) AS BIGINT) AS order_count,
+       CAST(round(sum(TotalDue), 2) AS DECIMAL(38,2)) AS total_due
+FROM s_order_header GROUP BY ALL
+"""
