@@ -44,7 +44,8 @@ def summary_tables(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFr
     }
 
 
-def _write_gold(spark, df, gold_root, schema, name, run_id, fmt) -> int:
+def write_gold_table(spark, df, gold_root, schema, name, run_id, fmt) -> int:
+    """Write one Gold table unless this run already committed it; return its rows written."""
     record = read_commit(spark, gold_root, run_id, name)
     if record is not None:
         return int(record["rows_written"])
@@ -73,7 +74,7 @@ def build_gold(
     run_id = run_id or uuid.uuid4().hex
     def write_all(tables: dict[str, DataFrame]) -> dict[str, int]:
         return run_concurrently({
-            name: (lambda name=name, df=df: _write_gold(spark, df, gold_root, schema, name, run_id, fmt))
+            name: (lambda name=name, df=df: write_gold_table(spark, df, gold_root, schema, name, run_id, fmt))
             for name, df in tables.items()
         })
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import quote_identifier
 from strata.operators import clean, dedup, quality
 from strata.plans.runs import run_time
-from strata.sources.storage import _fs, delete_path, path_exists, read_text_file, write_text_file
+from strata.sources.storage import file_system, delete_path, path_exists, read_text_file, write_text_file
 from strata.specs import TableSpec
 
 BUCKET = "_bucket"
@@ -102,7 +102,7 @@ def has_buckets(spark: SparkSession, path: str) -> bool:
     """True when a keyed table exists and holds at least one bucket folder."""
     if not path_exists(spark, path):
         return False
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(hpath))
 
 

@@ -28,7 +28,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     """Hadoop file system and path object for ``path``."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -40,7 +40,7 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
     A metadata listing on the driver: it returns folder names, never data.
     """
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(
@@ -51,13 +51,13 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file (such as a commit record) through the Hadoop file system."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
@@ -66,7 +66,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return None
     jvm = spark.sparkContext._jvm
@@ -79,12 +79,12 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run (staging output)."""
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if fs.exists(hpath):
         fs.delete(hpath, True)
 
 
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = file_system(spark, src)
+    _, d = file_system(spark, dst)
     return bool(fs.rename(s, d))
