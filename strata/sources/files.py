@@ -53,8 +53,16 @@ def scan_bronze(spark: SparkSession, root: str, schema: str, table: str) -> Data
 
 
 def scan_table(spark: SparkSession, root: str, schema: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read a Silver or Gold table."""
-    return spark.read.format(fmt).load(table_path(root, schema, table))
+    """Read a Silver or Gold table.
+
+    Tables kept by keyed merges hold rejected winners and a bucket column;
+    those rows and helper columns are hidden here, so every reader sees only
+    the table's valid rows.
+    """
+    df = spark.read.format(fmt).load(table_path(root, schema, table))
+    if "_rejected" in df.columns:
+        df = df.where(~F.col("_rejected")).drop("_rejected", "_bucket")
+    return df
 
 
 def scan_silver(spark: SparkSession, root: str, schema: str, table: str, fmt: str = "parquet") -> DataFrame:
