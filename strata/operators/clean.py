@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import parse_timestamp_text
-from strata.functions.text import quote_identifier, snake_case_names, space_trim, text_trim
+from strata.functions.text import quote_identifier, snake_case_names, text_trim
 
 LINEAGE_COLUMNS = ("_processed_at", "_source_schema", "_source_table", "_source_layer")
 
