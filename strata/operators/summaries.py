@@ -273,8 +273,12 @@ def approx_unique_customers_by_month(fact: DataFrame, rsd: float = APPROX_RSD) -
 
 
 def orders_without_lines(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """Silver orders with no Silver line, which the sales fact leaves out."""
-    lines = detail.select(F.col("sales_order_id").alias("__order"))
+    """Silver orders with no Silver line, which the sales fact leaves out.
+
+    Lines are folded to distinct order ids before the anti join, so the
+    shuffle carries orders, not lines.
+    """
+    lines = detail.select(F.col("sales_order_id").alias("__order")).distinct()
     return header.join(lines, header["sales_order_id"] == lines["__order"], "left_anti").select(
         "sales_order_id", "customer_id", "order_date", "total_due"
     )
@@ -300,31 +304,21 @@ def fact_orphan_keys(
 ) -> DataFrame:
     """Fact lines whose customer, product or date key is missing from its dimension.
 
-    Each dimension contributes its key and a marker through a left join on its
-    own key (keys are unique, so no line is repeated); one aggregation then
-    counts the three kinds of miss.
+    Lines are counted per key first (partial aggregation folds hot keys before
+    the shuffle), then only the per-key counts meet each dimension in an anti
+    join; a NULL key never matches, so it counts as missing.
     """
-    c = dim_customer.select(F.col("customer_id").alias("__c"), F.lit(True).alias("__has_c"))
-    p = dim_product.select(F.col("product_id").alias("__p"), F.lit(True).alias("__has_p"))
-    d = dim_date.select(F.col("date_key").alias("__d"), F.lit(True).alias("__has_d"))
-    lines = fact.select("customer_id", "product_id", "order_date_key")
-    flagged = (
-        lines.join(c, lines["customer_id"] == c["__c"], "left")
-        .join(p, F.col("product_id") == p["__p"], "left")
-        .join(d, F.col("order_date_key") == d["__d"], "left")
-    )
-    counts = flagged.agg(
-        F.count(F.when(F.col("__has_c").isNull(), 1)).alias("customer_missing"),
-        F.count(F.when(F.col("__has_p").isNull(), 1)).alias("product_missing"),
-        F.count(F.when(F.col("__has_d").isNull(), 1)).alias("date_missing"),
-    )
-    return counts.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("line_count"))
-                    for n in ("customer_missing", "product_missing", "date_missing")
-                ]
-            )
+
+    def missing(key: str, dim: DataFrame, dim_key: str, check: str) -> DataFrame:
+        per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+        keys = dim.select(F.col(dim_key).alias("__k"))
+        absent = per_key.join(keys, per_key[key] == keys["__k"], "left_anti")
+        return absent.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("line_count")).select(
+            F.lit(check).alias("check_name"), "line_count"
         )
+
+    return (
+        missing("customer_id", dim_customer, "customer_id", "customer_missing")
+        .unionByName(missing("product_id", dim_product, "product_id", "product_missing"))
+        .unionByName(missing("order_date_key", dim_date, "date_key", "date_missing"))
     )
