@@ -137,6 +137,34 @@ def order_status_summary(fact_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Customers grouped by the month of their first order, followed month by month.
+
+    One row per (cohort month, order month) with lines: active customers,
+    their distinct orders and net sales rounded once.  Lines are folded per
+    customer and month before the first-order month is joined back, so a hot
+    customer meets the join as one row per month; lines without a customer
+    have no cohort and are left out.
+    """
+    known = fact.where(F.col("customer_id").isNotNull())
+    monthly = known.groupBy("customer_id", "order_year", "order_month").agg(
+        F.countDistinct("sales_order_id").alias("orders"), F.sum("net_sales_amount").alias("net")
+    )
+    # yyyyMM as one integer keeps the minimum a fixed-width hash aggregate
+    first = monthly.groupBy(F.col("customer_id").alias("__c")).agg(
+        F.min(F.col("order_year") * 100 + F.col("order_month")).alias("__first")
+    )
+    joined = monthly.join(first, monthly["customer_id"] == first["__c"], "inner")
+    return joined.groupBy(
+        (F.col("__first") / 100).cast("int").alias("cohort_year"), (F.col("__first") % 100).cast("int").alias("cohort_month"),
+        "order_year", "order_month",
+    ).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("orders").cast("bigint").alias("orders"),
+        round_money(F.sum("net")).alias("net_sales"),
+    )
+
+
 def kpi_total_sales(fact: DataFrame) -> DataFrame:
     """One row: net sales over all lines, rounded once; NULL without lines."""
     return fact.agg(round_money(F.sum("net_sales_amount")).alias("total_sales"))

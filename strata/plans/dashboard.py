@@ -92,6 +92,11 @@ def approx_unique_customers_by_month(spark: SparkSession, raw_root: str) -> Data
     return summaries.approx_unique_customers_by_month(_star(spark, raw_root)["fact_sales"])
 
 
+def customer_cohorts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Active customers, orders and net sales per first-order month and later month."""
+    return summaries.customer_cohorts(_star(spark, raw_root)["fact_sales"])
+
+
 def order_status_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Orders and total due per month and order status, to follow open and cancelled orders."""
     from strata.operators.star import fact_orders

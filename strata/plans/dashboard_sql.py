@@ -80,3 +80,19 @@ SELECT CAST(year(OrderDate) AS INTEGER) AS order_year, CAST(month(OrderDate) AS
        CAST(round(sum(TotalDue), 2) AS DECIMAL(38,2)) AS total_due
 FROM s_order_header GROUP BY ALL
 """
+
+CUSTOMER_COHORTS_SQL = "WITH " + STAR_CTES + """,
+per_month AS (
+  SELECT customer_id, order_year, order_month, count(DISTINCT sales_order_id) AS orders, sum(net_sales_amount) AS net
+  FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY ALL
+),
+first_month AS (
+  SELECT customer_id, arg_min(order_year, order_year * 100 + order_month) AS cohort_year,
+         arg_min(order_month, order_year * 100 + order_month) AS cohort_month
+  FROM per_month GROUP BY customer_id
+)
+SELECT f.cohort_year, f.cohort_month, m.order_year, m.order_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(sum(m.orders) AS BIGINT) AS orders, CAST(round(sum(m.net), 2) AS DECIMAL(38,2)) AS net_sales
+FROM per_month m JOIN first_month f ON m.customer_id = f.customer_id
+GROUP BY ALL
+"""
