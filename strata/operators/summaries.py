@@ -165,6 +165,29 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     )
 
 
+def product_price_drift(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per product and month with lines: how many lines sold away from the list price.
+
+    Only products of the dimension with a list price are reported.  Lines are
+    folded per product, month and unit price first, so a hot product meets the
+    dimension as one row per price it sold at.
+    """
+    prices = fact.groupBy("product_id", "order_year", "order_month", "unit_price").agg(
+        F.count(F.lit(1)).alias("__lines")
+    )
+    listed = dim_product.where(F.col("list_price").isNotNull()).select(
+        F.col("product_id").alias("__p"), "list_price"
+    )
+    joined = prices.join(listed, prices["product_id"] == listed["__p"], "inner")
+    return joined.groupBy("product_id", "order_year", "order_month", "list_price").agg(
+        F.sum("__lines").cast("bigint").alias("lines"),
+        F.sum(F.when(F.col("unit_price") != F.col("list_price"), F.col("__lines")).otherwise(0))
+        .cast("bigint").alias("off_list_lines"),
+        F.min("unit_price").alias("min_unit_price"),
+        F.max("unit_price").alias("max_unit_price"),
+    )
+
+
 def kpi_total_sales(fact: DataFrame) -> DataFrame:
     """One row: net sales over all lines, rounded once; NULL without lines."""
     return fact.agg(round_money(F.sum("net_sales_amount")).alias("total_sales"))

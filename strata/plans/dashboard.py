@@ -97,6 +97,12 @@ def customer_cohorts(spark: SparkSession, raw_root: str) -> DataFrame:
     return summaries.customer_cohorts(_star(spark, raw_root)["fact_sales"])
 
 
+def product_price_drift(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order lines sold away from the list price, per product and month."""
+    s = _star(spark, raw_root)
+    return summaries.product_price_drift(s["fact_sales"], s["dim_product"])
+
+
 def order_status_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """Orders and total due per month and order status, to follow open and cancelled orders."""
     from strata.operators.star import fact_orders

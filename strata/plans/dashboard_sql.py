@@ -96,3 +96,12 @@ SELECT f.cohort_year, f.cohort_month, m.order_year, m.order_month, CAST(count(*)
 FROM per_month m JOIN first_month f ON m.customer_id = f.customer_id
 GROUP BY ALL
 """
+
+PRODUCT_PRICE_DRIFT_SQL = "WITH " + STAR_CTES + """
+SELECT f.product_id, f.order_year, f.order_month, p.list_price, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE f.unit_price <> p.list_price) AS BIGINT) AS off_list_lines,
+       min(f.unit_price) AS min_unit_price, max(f.unit_price) AS max_unit_price
+FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
+WHERE p.list_price IS NOT NULL
+GROUP BY ALL
+"""

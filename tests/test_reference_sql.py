@@ -44,6 +44,7 @@ CASES = {
     "sales_by_category_month": (dashboard.sales_by_category_month, dashboard_sql.SALES_BY_CATEGORY_MONTH_SQL, ()),
     "slice_sales": (dashboard.slice_sales, dashboard_sql.SLICE_SALES_SQL, ("gold_processed_at",)),
     "sales_overview_kpis": (dashboard.sales_overview_kpis, dashboard_sql.SALES_OVERVIEW_KPIS_SQL, ()),
+    "product_price_drift": (dashboard.product_price_drift, dashboard_sql.PRODUCT_PRICE_DRIFT_SQL, ()),
     "customer_cohorts": (dashboard.customer_cohorts, dashboard_sql.CUSTOMER_COHORTS_SQL, ()),
     "order_status_summary": (dashboard.order_status_summary, dashboard_sql.ORDER_STATUS_SUMMARY_SQL, ()),
     "orders_without_lines": (dashboard.orders_without_lines, dashboard_sql.ORDERS_WITHOUT_LINES_SQL, ()),
