@@ -151,3 +151,28 @@ def duplicate_key_profile(df: DataFrame, table_name: str, keys: Sequence[str]) -
         F.count(F.when(F.col("__rows") > 1, 1)).cast("bigint").alias("repeated_keys"),
         F.count(F.when(F.col("__variants") > 1, 1)).cast("bigint").alias("conflicting_keys"),
     ).select(F.lit(table_name).alias("table_name"), "*")
+
+
+def spelling_variants(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Values that differ only in letter case or white space, per column.
+
+    One row per column and normalised value (lower case, runs of white space
+    made one space, ends trimmed) with more than one stored spelling:
+    column_name, normalised_value, spellings (distinct stored values) and
+    rows.  Values are folded per spelling first, so a common value meets the
+    shuffle as one row per map task.
+    """
+    out = None
+    for c in columns:
+        per_value = df.where(F.col(quote_identifier(c)).isNotNull()).groupBy(
+            F.col(quote_identifier(c)).alias("value")
+        ).agg(F.count(F.lit(1)).alias("n"))
+        normalised = F.lower(F.trim(F.regexp_replace("value", r"\s+", " ")))
+        part = (
+            per_value.groupBy(normalised.alias("normalised_value"))
+            .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("rows"))
+            .where(F.col("spellings") > 1)
+            .select(F.lit(c).alias("column_name"), "normalised_value", "spellings", "rows")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -121,6 +121,13 @@ def silver_reject_report(spark: SparkSession, raw_root: str) -> DataFrame:
     return out
 
 
+def address_country_variants(spark: SparkSession, raw_root: str) -> DataFrame:
+    """City and country spellings in Silver addresses that differ only in case or spacing."""
+    spec = SALES_SPECS["Address"]
+    addresses = clean_table(extracts.read_extract(spark, raw_root, "SalesLT", "Address"), spec, run_time())
+    return quality.spelling_variants(addresses, ["City", "CountryRegion"])
+
+
 def duplicate_key_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per raw keyed table: rows, distinct keys, repeated keys and conflicting keys."""
     out = None

@@ -239,3 +239,14 @@ SELECT schema_name, table_name, CAST(source_rows AS BIGINT) AS source_rows, CAST
        CAST(source_rows - kept_rows AS BIGINT) AS removed_rows
 FROM counts
 """
+
+# City and country spellings of Silver addresses that differ only in case or white space.
+ADDRESS_COUNTRY_VARIANTS_SQL = "WITH " + SILVER_CTES + r""",
+vals AS (
+  SELECT 'City' AS column_name, City AS value FROM s_address WHERE City IS NOT NULL
+  UNION ALL SELECT 'CountryRegion', CountryRegion FROM s_address WHERE CountryRegion IS NOT NULL
+)
+SELECT column_name, lower(trim(regexp_replace(value, '\s+', ' ', 'g'))) AS normalised_value,
+       CAST(count(DISTINCT value) AS BIGINT) AS spellings, CAST(count(*) AS BIGINT) AS rows
+FROM vals GROUP BY ALL HAVING count(DISTINCT value) > 1
+"""

@@ -293,3 +293,9 @@ def test_project_columns(spark):
     df = spark.createDataFrame([(1, "x")], "AddressLine1 int, name string")
     out = clean.project_columns(df, [("name", "product_name"), ("AddressLine1", "address_line_1")])
     assert out.columns == ["product_name", "address_line_1"]
+
+
+def test_spelling_variants(spark):
+    # made-up city spellings differing in case and white space
+    df = spark.createDataFrame([("New  York",), ("new york",), ("NEW YORK ",), ("Oslo",), (None,)], "City string")
+    assert [tuple(r) for r in quality.spelling_variants(df, ["City"]).collect()] == [("City", "new york", 3, 3)]

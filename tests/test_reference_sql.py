@@ -20,6 +20,7 @@ CASES = {
     "silver_order_detail": (silver.silver_order_detail, silver_sql.SILVER_ROWS_SQL["SalesOrderDetail"], LINEAGE),
     "silver_error_log": (silver.silver_error_log, silver_sql.SILVER_ROWS_SQL["ErrorLog"], LINEAGE),
     "silver_reject_report": (silver.silver_reject_report, silver_sql.SILVER_REJECT_REPORT_SQL, ()),
+    "address_country_variants": (silver.address_country_variants, silver_sql.ADDRESS_COUNTRY_VARIANTS_SQL, ()),
     "duplicate_key_report": (silver.duplicate_key_report, silver_sql.DUPLICATE_KEY_REPORT_SQL, ()),
     "dim_customer": (gold.dim_customer, gold_sql.DIM_CUSTOMER_SQL, ("gold_processed_at",)),
     "dim_product": (gold.dim_product, gold_sql.DIM_PRODUCT_SQL, ("gold_processed_at",)),
