@@ -6,4 +6,4 @@ SQL views.  Every step is an ordinary DataFrame transformation, so Catalyst
 plans it and the work scales with the cluster.
 """
 
-__all__ = ["specs"]
+__all__ = ["functions", "operators", "plans", "sources", "specs", "streaming"]

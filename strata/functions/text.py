@@ -52,8 +52,6 @@ def quote_identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def new_guid():
+def new_guid() -> Column:
     """A random version-4 GUID as 8-4-4-4-12 hexadecimal text, new for every row."""
-    from pyspark.sql import functions as F
-
     return F.expr("uuid()")
