@@ -1,0 +1,37 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from strata.llm.tables import kept
+
+
+def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (columns ``a``, ``b``), the component being its smallest node.
+
+    Each pass connects all neighbours of a node to the smallest of them, first
+    upwards and then downwards, until every node hangs on its component's
+    smallest node directly.  Minima combine inside each task, so a node with
+    very many links costs no task more than others, and the passes grow with
+    the logarithm of the longest chain.
+    """
+    stars = kept(spark, links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while True:
+        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        upward = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        upward = upward.distinct()
+        least = upward.groupBy("a").agg(F.min("b").alias("low"))
+        met = upward.join(least, "a")
+        downward = met.select("a", F.col("low").alias("b")).unionByName(met.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
+        after = kept(spark, downward.distinct(), "links")
+        # Every node has one link, to a node that has none: nothing is left to shorten.
+        unfinished = after.join(after.select(F.col("a").alias("b")), "b", "left_semi")
+        several = after.groupBy("a").count().where("count > 1")
+        stars = after
+        if unfinished.isEmpty() and several.isEmpty():
+            break
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
