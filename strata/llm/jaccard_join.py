@@ -14,7 +14,7 @@ metric on such sets.  Documents link when they lie within a radius ``r``.
 4. In each neighbourhood the smallest id is the pivot.  The exact distance of every
    member to its pivot is computed, which links all members in its Voronoi cell.
 5. Neighbourhoods whose members are in one component are done.  The others are
-   joined again with eight times as many pivots, until every member was one.
+   joined again with many more pivots, until every member was one.
    Members whose distances to the first pivot differ by more than ``r`` are never
    compared: by the triangle inequality they cannot link.
 
@@ -22,8 +22,9 @@ So a group of thousands of near copies costs about one comparison for each membe
 not one for each pair, and no group is gathered in one task.
 
 Sets with up to 40 shingles meet by the shingles themselves, which misses nothing.
-Larger ones use at most 48 parts, of which two sets at exactly the radius agree on
-each with a chance of 0.4, so that a link is missed with a chance below 1e-10.
+Larger ones use up to 64 parts, of which two sets at exactly the radius agree on
+each with a chance of 0.3 to 0.4, so that a link is missed with a chance below 1e-9.
+Passages that many documents share are left out of this where enough else remains.
 """
 
 from __future__ import annotations
@@ -42,8 +43,13 @@ from strata.llm.tables import kept, read_table
 
 SMALL_SET = 40  # shingles; up to here sets meet by single shingles
 PART_SHINGLES = 5  # expected in each part of a larger set
-PARTS = 48  # looked at in each ring
-PIVOT_GROWTH = 8
+PARTS = 64  # looked at in each ring
+# At most SAMPLE_DOCUMENTS / COMMON_DOCUMENTS sets' worth of shingles are common.
+SAMPLE_DOCUMENTS = 10_000
+COMMON_DOCUMENTS = 10
+PIVOT_GROWTH = 64
+ID_HASHES = 1 << 20
+SKETCH = 8  # 64-bit words
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -89,30 +95,82 @@ def rings(percent: int, largest: int) -> np.ndarray:
     return np.array(bounds)
 
 
-def meeting_points(shingles: np.ndarray, percent: int, bounds: np.ndarray) -> np.ndarray:
-    """Hashes under which a set meets those within reach, in its own ring and the next lower one."""
+def meeting_points(shingles: np.ndarray, percent: int, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Hashes under which a set meets those within reach, in its own ring and the next lower one.
+
+    ``common`` holds sorted shingles of passages that many documents share.  Sets
+    with enough other shingles meet by those alone, so that a shared passage
+    doesn't bring unrelated documents together.
+    """
     size, points = len(shingles), []
     if not size:
         return shingles
+    is_common = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else np.zeros(size, bool)
+    rare = shingles[~is_common]
     own = int(np.searchsorted(bounds, size, "right")) - 1
     for ring in {own, max(0, own - 1)}:
         top = int(bounds[ring + 1]) - 1
         if top <= SMALL_SET:
-            # Sets that link share one of their first shingles in hash order.
-            found = shingles[: size - -(-percent * size // 100) + 1]
-        else:
-            part = _mixed(shingles) % np.uint64(top // PART_SHINGLES)
-            held = part < PARTS
-            order = np.argsort(part[held], kind="stable")
-            part, inside = part[held][order], shingles[held][order]
-            starts = np.flatnonzero(np.diff(part, prepend=np.uint64(PARTS)))
-            found = _mixed(np.add.reduceat(_mixed(inside ^ _ODD[0]), starts) + part[starts]) if len(part) else part
-        points.append(_mixed(found ^ np.uint64(ring << 48)))
+            # Sets that link share one of their first shingles in any fixed order; here common ones come last.
+            ordered = np.concatenate([rare, shingles[is_common]])
+            points.append(_mixed(ordered[: size - -(-percent * size // 100) + 1] ^ np.uint64(ring << 48)))
+            continue
+        # The two cases overlap, so that sets that link are in one of them together.
+        if 10 * len(rare) >= 3 * size:
+            points.append(_parts(rare, top // PART_SHINGLES, 2 * ring))
+        if 10 * len(rare) <= 5 * size:
+            points.append(_parts(shingles, top // PART_SHINGLES, 2 * ring + 1))
     return np.concatenate(points)
 
 
-def _features(words: int, percent: int):
-    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("print", pa.binary()), ("points", pa.list_(pa.int64())), ("shingles", pa.binary())])
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of 512 classes of shingles, whether the set holds an odd number of them, as bits.
+
+    A shingle in only one of two sets flips one bit, so the sets differ in at
+    least as many shingles as their sketches in bits.
+    """
+    odd = np.bincount((_mixed(shingles ^ _ODD[1]) % np.uint64(64 * SKETCH)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _parts(shingles: np.ndarray, parts: int, salt: int) -> np.ndarray:
+    """A hash for each of the first parts, of all the shingles dealt to it."""
+    part = _mixed(shingles) % np.uint64(parts)
+    part, inside = part[part < PARTS], shingles[part < PARTS]
+    if not len(part):
+        return part
+    order = np.argsort(part, kind="stable")
+    part, inside = part[order], inside[order]
+    starts = np.flatnonzero(np.diff(part, prepend=np.uint64(PARTS)))
+    whole = np.add.reduceat(_mixed(inside ^ _ODD[0]), starts)
+    return _mixed(_mixed(whole + part[starts]) ^ np.uint64(salt << 48))
+
+
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted shingles found in at least ``COMMON_DOCUMENTS`` of about ``SAMPLE_DOCUMENTS`` sampled documents.
+
+    They only decide under which shingles documents meet.  Whatever the sample
+    holds, the links found are the same.
+    """
+    total = texts.count()
+    sample = texts.sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(1, total)), seed=7)
+    found = sample.mapInArrow(_shingle_lists(words), "shingle array<long>").select(F.explode("shingle").alias("shingle"))
+    rows = found.groupBy("shingle").count().where(F.col("count") >= COMMON_DOCUMENTS).select("shingle").toArrow()
+    return np.sort(rows.column(0).to_numpy().view(np.uint64))
+
+
+def _shingle_lists(words: int):
+    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [shingle_set(text, words, hashes).view(np.int64) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["shingle"])
+
+    return lists
+
+
+def _features(words: int, percent: int, common: np.ndarray):
+    schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("print", pa.binary()), ("points", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bounds = WordHashes(), rings(percent, 1 << 40)
@@ -121,32 +179,50 @@ def _features(words: int, percent: int):
                 part, rows = batch.slice(start, 500), []
                 for doc, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
                     found = shingle_set(text, words, hashes)
-                    held = found.tobytes()
-                    points = meeting_points(found, percent, bounds).view(np.int64)
-                    rows.append((doc, len(found), xxhash.xxh3_128_digest(held), points, held))
+                    points = meeting_points(found, percent, bounds, common).view(np.int64)
+                    rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), points, parity_sketch(found)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return features
 
 
+def _shingles(words: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
+                found = [shingle_set(text, words, hashes).tobytes() for text in part.column(1).cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
+
+    return shingles
+
+
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that the two sets of each pair share."""
+    """How many shingles the two sets of each pair share, and how many either holds."""
     for batch in batches:
-        mine, theirs = (pa.array(batch.column(k)).to_pylist() for k in ("mine", "theirs"))
-        shared = [
-            len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
-            for a, b in zip(mine, theirs)
-        ]
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64())], ["a", "b", "shared"])
+        mine, theirs = ([np.frombuffer(x, np.uint64) for x in batch.column(k).to_pylist()] for k in ("mine", "theirs"))
+        shared = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(mine, theirs)]
+        either = [len(a) + len(b) - n for a, b, n in zip(mine, theirs, shared)]
+        columns = [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), pa.array(either, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["a", "b", "shared", "either"])
 
 
-def _distances(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """For each pair of documents, how many shingles both hold and how many either holds."""
-    one = sets.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("shingles").alias("mine"))
-    other = sets.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("shingles").alias("theirs"))
-    shared = pairs.join(one.select("a", "mine"), "a").join(other.select("b", "theirs"), "b").mapInArrow(_measured, "a long, b long, shared long")
-    sized = shared.join(one.drop("mine"), "a").join(other.drop("theirs"), "b")
-    return sized.select("a", "b", "shared", (F.col("size_a") + F.col("size_b") - F.col("shared")).alias("all"))
+def _distances(texts: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
+    """For each pair of documents, how many shingles both hold and how many either holds.
+
+    Few documents are in any pair.  A table of the hash values that their ids
+    take, of which there are at most ``ID_HASHES``, is broadcast to leave most
+    texts out before shingles are made and shuffled.
+    """
+    spark = texts.sparkSession
+    value = F.pmod(F.xxhash64("id"), F.lit(ID_HASHES))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    asked = texts.join(F.broadcast(ids.select(value.alias("value")).distinct()), value == F.col("value"), "left_semi")
+    sets = kept(spark, asked.mapInArrow(_shingles(words), "id long, shingles binary"), "shingle-sets").dropDuplicates(["id"])
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("mine")), "a")
+    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("theirs")), "b")
+    return both.mapInArrow(_measured, "a long, b long, shared long, either long")
 
 
 def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -159,8 +235,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     """
     spark = docs.sparkSession
     given = docs.select(F.col(quote_identifier(doc_id)).cast("long").alias("id"), F.col(quote_identifier(text)).alias("text"))
-    schema = "id long, size long, print binary, points array<long>, shingles binary"
-    sets = kept(spark, given.where("id is not null").mapInArrow(_features(words, percent), schema), "shingle-sets")
+    given = given.where("id is not null")
+    schema = "id long, size long, print binary, points array<long>, sketch array<long>"
+    sets = kept(spark, given.mapInArrow(_features(words, percent, common_shingles(given, words)), schema), "shingle-places")
 
     # Equal sets are one point, named by the smallest id.
     points = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("point"))
@@ -170,25 +247,33 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
 
     places = firsts.select(F.explode("points").alias("place"), "id", "size")
     first = places.groupBy("place").agg(F.min("id").alias("pivot"), F.count("id").alias("members")).where("members > 1")
-    members = kept(spark, places.join(first, "place"), "neighbourhoods")
-    pivots, links, measured, many = members.where("id = pivot").select("place", "id", "size"), None, None, 1
+    members = places.join(first, "place").join(firsts.select("id", "sketch"), "id")
+    members = members.withColumns({"away": F.lit(None).cast("double"), "component": F.lit(None).cast("long")})
+    members = kept(spark, members, "neighbourhoods")
+    pivots, measured, many = members.where("id = pivot"), None, 1
+    # By sizes and sketches alone, some pairs can't link.  Those in one component,
+    # or with distances to the first pivot that differ too much, needn't be tried.
+    differing = " + ".join(f"bit_count(m.sketch[{k}] ^ p.sketch[{k}])" for k in range(SKETCH))
+    near = F.expr(
+        f"m.id <> p.id and 100 * least(m.size, p.size) >= {percent} * greatest(m.size, p.size)"
+        f" and {100 + percent} * ({differing}) <= {100 - percent} * (m.size + p.size)"
+        " and coalesce(m.component <> p.component, true)"
+        f" and coalesce(abs(m.away - p.away) <= {(100 - percent) / 100 + 1e-9}, true)"
+    )
     while True:
-        met = members.select("place", F.col("id").alias("a"), F.col("size").alias("size_a"), *([] if many == 1 else ["away", "component"]))
-        by = pivots.select("place", F.col("id").alias("b"), F.col("size").alias("size_b"), *([] if many == 1 else [F.col("away").alias("away_b"), F.col("component").alias("component_b")]))
-        near = "a <> b and 100 * least(size_a, size_b) >= {0} * greatest(size_a, size_b)".format(percent)
-        if many > 1:
-            near += f" and component <> component_b and coalesce(abs(away - away_b) <= {(100 - percent) / 100 + 1e-9}, true)"
-        pairs = met.join(by, "place").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        met = members.alias("m").join(pivots.alias("p"), (F.col("m.place") == F.col("p.place")) & near)
+        pairs = met.select(F.least("m.id", "p.id").alias("a"), F.greatest("m.id", "p.id").alias("b")).distinct()
         if measured is not None:
             pairs = pairs.join(measured, ["a", "b"], "left_anti")
-        now = kept(spark, _distances(firsts, pairs), "distances")
+        pairs = kept(spark, pairs, "pairs")
+        now = kept(spark, _distances(given, pairs, words), "distances")
         measured = now if measured is None else measured.unionByName(now)
-        linked = measured.where(f"100 * shared >= {percent} * all").select("a", "b")
+        linked = measured.where(f"100 * shared >= {percent} * either").select("a", "b")
         labels = kept(spark, connected_components(spark, linked), "components")
         if many == 1:
-            far = measured.select("a", "b", (1 - F.col("shared") / F.col("all")).alias("away"))
+            far = measured.select("a", "b", (1 - F.col("shared") / F.col("either")).alias("away"))
             far = far.unionByName(far.select(F.col("b").alias("a"), F.col("a").alias("b"), "away"))
-            members = members.join(far.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "away"), ["id", "pivot"], "left")
+            members = members.drop("away").join(far.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "away"), ["id", "pivot"], "left")
             # It stays null where the sizes alone ruled a link out.
             members = members.withColumn("away", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")))
         members = members.drop("component").join(labels.withColumnRenamed("node", "id"), "id", "left")
