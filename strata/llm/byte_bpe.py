@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from strata.functions.text import quote_identifier
 from strata.llm.tables import read_table
@@ -129,7 +130,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text") -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], ids], [*others, "token_ids"])
 
     given = docs.select(*map(quote_identifier, others), quote_identifier(text))
-    schema = given.drop(text).schema.add("token_ids", "array<int>")
+    schema = given.drop(text).schema.add("token_ids", T.ArrayType(T.IntegerType()))
     return given.mapInArrow(encode, schema)
 
 
