@@ -17,6 +17,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.functions.text import quote_identifier
 from strata.llm.tables import kept, read_table
@@ -24,7 +25,7 @@ from strata.llm.tables import kept, read_table
 MIN_DOCUMENTS = 10
 
 
-@F.arrow_udf("array<binary>")
+@F.arrow_udf(T.ArrayType(T.BinaryType()))
 def line_keys(texts: pa.Array) -> pa.Array:
     """The hashed key of each line of a text, or null for lines of white space only."""
     keys = []
