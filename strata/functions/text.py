@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Between a character that is not a capital and a capital.
+NEW_WORD = re.compile("(?<=[^A-Z])(?=[A-Z])")
+
+
 def space_trim(c: Column) -> Column:
     """Remove ASCII spaces (U+0020) at both ends; tabs and other white space stay."""
     return F.trim(c)
@@ -24,12 +30,7 @@ def snake_case(name: str) -> str:
     Digits and runs of capitals are not split: CustomerID -> customer_id,
     HTTPServer -> httpserver, Order_Date -> order__date.
     """
-    out = []
-    for i, ch in enumerate(name):
-        if ch.isupper() and i > 0 and not name[i - 1].isupper():
-            out.append("_")
-        out.append(ch.lower())
-    return "".join(out).lstrip("_")
+    return NEW_WORD.sub("_", name).lower().lstrip("_")
 
 
 def snake_case_names(names: list[str]) -> list[str]:

@@ -148,13 +148,13 @@ def clean_one(
 ) -> dict:
     """Clean one Bronze table into Silver with one write; counts are observed during it."""
     spec = spec_for(schema, table)
-    source_obs, kept_obs = Observation(), Observation()
+    kept_obs = Observation()
     raw = files.scan_bronze(spark, bronze_root, schema, table)
-    raw = raw.observe(source_obs, F.count(F.lit(1)).alias("rows"))
     cleaned = clean_table(raw, spec, at).observe(kept_obs, F.count(F.lit(1)).alias("rows"))
     files.overwrite_table(cleaned, files.table_path(silver_root, schema, table), fmt)
-    source_rows = int(source_obs.get["rows"])
-    kept_rows = int(kept_obs.get["rows"])
+    # Parquet footers hold the count.  Spark drops the observation from the plan of an empty table.
+    source_rows = raw.count()
+    kept_rows = int(kept_obs.get["rows"]) if source_rows else 0
     return {
         "schema_name": schema,
         "table_name": table,

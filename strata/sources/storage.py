@@ -46,7 +46,7 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(
         s.getPath().getName()
         for s in fs.listStatus(hpath)
-        if s.isDirectory() and not s.getPath().getName().startswith(("_", "."))
+        if s.isDirectory()
     )
 
 
