@@ -283,6 +283,21 @@ def slice_sales(
     return out
 
 
+def slice_sales_by_gender(fact: DataFrame, profiles: DataFrame, genders: Sequence[str]) -> DataFrame:
+    """Fact rows of customers whose latest profile states one of ``genders``, each at most once.
+
+    Spaces around the stated gender are ignored; case is not.  A latest profile
+    without a gender matches nothing, whatever earlier ones said.  An empty list
+    restricts nothing.
+    """
+    if not genders:
+        return fact
+    # max_by keeps a NULL gender when the latest row has one.
+    latest = profiles.groupBy(F.col("CustomerID").alias("__key")).agg(F.max_by("Gender", "ModifiedDate").alias("__gender"))
+    keys = latest.where(F.trim("__gender").isin(*genders)).select("__key")
+    return fact.join(keys, fact["customer_id"] == keys["__key"], "left_semi")
+
+
 def sales_overview_kpis(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """One row: total net sales, product, customer and category counts.
 
@@ -309,11 +324,14 @@ def sales_overview_kpis(fact: DataFrame, dim_customer: DataFrame, dim_product: D
     )
 
 
-def approx_product_order_count(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per product with lines: HyperLogLog++ estimate of its distinct orders."""
-    return fact.groupBy("product_id").agg(
-        F.approx_count_distinct("sales_order_id", rsd).cast("double").alias("approx_order_count")
-    )
+def approx_product_order_count(fact: DataFrame) -> DataFrame:
+    """Per product with lines: HyperLogLog estimate of its distinct orders.
+
+    These sketches start as short lists and grow with what they hold, so the
+    many products with few orders cost little in memory and shuffle.
+    """
+    sketch = F.hll_sketch_agg("sales_order_id", F.lit(14))
+    return fact.groupBy("product_id").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_order_count"))
 
 
 def approx_unique_customers_by_month(fact: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:

@@ -8,17 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from strata.functions.people import gender_from_title
 from strata.operators import summaries
 from strata.plans.gold import star_tables
 from strata.plans.runs import run_time
 from strata.plans.silver import silver_frames
 
-# Filters of the dashboard's default slice.
+# Filters of the dashboard's default slices.
 SLICE_TITLES = ("Ms.",)
 SLICE_CATEGORIES = ("Road Frames",)
+SLICE_GENDERS = ("F",)
 
 
 def _star(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
@@ -37,7 +35,7 @@ def kpi_product_count(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def customer_distribution(spark: SparkSession, raw_root: str) -> DataFrame:
     """Customers per title."""
-    return summaries.customer_distribution(_star(spark, raw_root)["dim_customer"])
+    return summaries.customer_distribution(silver_frames(spark, raw_root)["Customer"])
 
 
 def category_breakdown(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -55,25 +53,15 @@ def sales_by_category_month(spark: SparkSession, raw_root: str) -> DataFrame:
 def slice_sales(spark: SparkSession, raw_root: str) -> DataFrame:
     """Sales lines of customers titled 'Ms.' buying products in 'Road Frames'."""
     s = _star(spark, raw_root)
-    return summaries.slice_sales(
-        s["fact_sales"], s["dim_customer"], s["dim_product"], SLICE_TITLES, SLICE_CATEGORIES
-    )
-
-
-# Gender of the dashboard's gender slice.
-SLICE_GENDER = "F"
+    # The cleaned customers carry the title; the dimension would join addresses for nothing.
+    customers = silver_frames(spark, raw_root)["Customer"]
+    return summaries.slice_sales(s["fact_sales"], customers, s["dim_product"], SLICE_TITLES, SLICE_CATEGORIES)
 
 
 def slice_sales_by_gender(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Sales lines of customers whose title implies the requested gender.
-
-    The customer tables carry no gender, so it is derived from the courtesy
-    title (Mr/Sr male, Ms/Mrs/Miss/Sra female, case and dots ignored);
-    customers without such a title match no gender.
-    """
-    s = _star(spark, raw_root)
-    customers = s["dim_customer"].withColumn("gender", gender_from_title(F.col("title")))
-    return summaries.slice_sales(s["fact_sales"], customers, s["dim_product"], gender=[SLICE_GENDER])
+    """Sales lines of customers who last stated the gender 'F' in their profile."""
+    profiles = spark.read.parquet(f"{raw_root.rstrip('/')}/customer_profiles.parquet")
+    return summaries.slice_sales_by_gender(_star(spark, raw_root)["fact_sales"], profiles, SLICE_GENDERS)
 
 
 def sales_overview_kpis(spark: SparkSession, raw_root: str) -> DataFrame:

@@ -37,6 +37,8 @@ _ORIGIN = "__origin"
 BUCKET_BYTES = 256 * 1024 * 1024
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 META_FILE = "_keyed.json"
+# Names the staged result of a merge while its buckets are being replaced.
+OPEN_MERGE_FILE = "_merge.json"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -127,6 +129,30 @@ def write_keyed_table(df: DataFrame, path: str, spec: TableSpec, at: datetime |
     return path
 
 
+def _replace_from_staging(spark: SparkSession, path: str, staging: str) -> None:
+    """Replace the buckets that ``staging``, a folder inside the table's, holds; doing it again changes nothing."""
+    (
+        spark.read.parquet(f"{path}/{staging}")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
+
+
+def finish_open_merge(spark: SparkSession, path: str) -> None:
+    """Complete a merge that was stopped while it replaced buckets, if there is one.
+
+    Its staged copy stays in the table's hidden ``_merging`` folder.
+    """
+    path = path.rstrip("/")
+    text = read_text_file(spark, f"{path}/{OPEN_MERGE_FILE}")
+    staging = json.loads(text)["staging"] if text else None
+    if staging:
+        _replace_from_staging(spark, path, staging)
+        write_text_file(spark, f"{path}/{OPEN_MERGE_FILE}", json.dumps({"staging": None}))
+
+
 def merge_into_keyed_table(
     spark: SparkSession,
     batch: DataFrame,
@@ -140,17 +166,20 @@ def merge_into_keyed_table(
     Per key the version with the latest ModifiedDate across the table and the
     batch wins (the stored version wins ties, so merging a batch twice changes
     nothing) and is checked against the rules again.  Only touched buckets are
-    read and rewritten.  The merged buckets are first written to a staging
-    folder next to the table, so a lost executor or a stop never leaves a
-    bucket half merged: the final step replaces whole bucket folders.
+    read and rewritten.  The merged buckets are first written to a hidden
+    staging folder, which is recorded before it replaces whole bucket folders.
+    After a stop, the next merge first completes the recorded one.  A first
+    load that was stopped before its bucket count was recorded counts as not
+    loaded, so the batch is written whole.
     """
     at = at or run_time()
-    if not has_buckets(spark, path):
-        write_keyed_table(batch, path, spec, at, buckets or table_buckets(spark, path))
+    path = path.rstrip("/")
+    finish_open_merge(spark, path)
+    recorded = table_buckets(spark, path)
+    if recorded is None or not has_buckets(spark, path):
+        write_keyed_table(batch, path, spec, at, buckets or recorded)
         return list(range(table_buckets(spark, path)))
-    buckets = table_buckets(spark, path) or buckets
-    if buckets is None:
-        raise ValueError(f"{path} records no bucket count; pass buckets")
+    buckets = recorded
     incoming = prepared(batch, spec, at, buckets).withColumn(_ORIGIN, F.lit(1))
     touched = sorted(r[0] for r in incoming.select(BUCKET).distinct().collect())
     if not touched:
@@ -167,17 +196,12 @@ def merge_into_keyed_table(
         spec.latest_by,
         tie_break=(_ORIGIN, "rowguid"),
     ).drop(_ORIGIN)
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    staging = f"_merging/{uuid.uuid4().hex}"
     clustered_by_bucket(_flag_and_trim(merged, spec), buckets, list(spec.keys)).write.mode(
-        "overwrite").partitionBy(BUCKET).parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-    delete_path(spark, staging)
+        "overwrite").partitionBy(BUCKET).parquet(f"{path}/{staging}")
+    write_text_file(spark, f"{path}/{OPEN_MERGE_FILE}", json.dumps({"staging": staging}))
+    finish_open_merge(spark, path)
+    delete_path(spark, f"{path}/{staging}")
     return touched
 
 

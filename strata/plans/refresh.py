@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.gold import silver_to_gold
-from strata.plans.runs import run_concurrently, run_time
+from strata.plans.runs import read_commit, run_concurrently, run_time, write_commit
 from strata.plans.silver import bronze_to_silver
 from strata.sources import catalog, extracts, files, jdbc, views
 from strata.sources.storage import fresh_dir
+from strata.specs import SALES_SPECS
 
 
 class ExtractSource:
@@ -30,53 +31,70 @@ class ExtractSource:
 
 
 class JdbcSource:
-    """A source database reached over JDBC; the catalog query depends on the vendor."""
+    """A source database reached over JDBC; the catalog query depends on the vendor.
+
+    Tables with a known key are read as ``slices`` ranges of its first column, over as many connections.
+    """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
-                 catalog_query: str = catalog.SQLSERVER_CATALOG_QUERY):
+                 catalog_query: str = catalog.SQLSERVER_CATALOG_QUERY, slices: int = 16):
         self.spark, self.url, self.properties, self.catalog_query = spark, url, dict(properties or {}), catalog_query
+        self.slices = slices
 
     def tables(self) -> DataFrame:
         return jdbc.list_jdbc_tables(self.spark, self.url, self.catalog_query, self.properties)
 
     def read(self, schema: str, table: str) -> DataFrame | None:
-        return jdbc.scan_jdbc_table(self.spark, self.url, schema, table, self.properties)
+        keys = SALES_SPECS[table].keys if schema == "SalesLT" and table in SALES_SPECS else ()
+        return jdbc.scan_jdbc_table(
+            self.spark, self.url, schema, table, self.properties, keys[0] if keys else None, self.slices)
 
 
 INGEST_SCHEMA = "schema_name string, table_name string, rows_copied bigint, landed boolean"
 
 
-def ingest_all_tables(spark: SparkSession, source, bronze_root: str) -> DataFrame:
+def ingest_all_tables(spark: SparkSession, source, bronze_root: str, run_id: str | None = None) -> DataFrame:
     """Copy every catalogued table present at the source to Bronze; report per table.
 
     The table list is catalog metadata (one row per table) and is the only
     thing brought to the driver; each copy is one write that counts its rows.
+    A rerun with the same ``run_id`` keeps the copies that the run had finished.
     """
     listed = [(r.schema_name, r.table_name) for r in source.tables().collect()]
 
     def copy(schema: str, table: str) -> tuple:
+        name = f"{schema}.{table}"
+        done = read_commit(spark, bronze_root, run_id, name) if run_id else None
+        if done:
+            return (schema, table, done["rows_copied"], True)
         df = source.read(schema, table)
         if df is None:
             return (schema, table, None, False)
         obs = Observation()
         files.write_bronze(df.observe(obs, F.count(F.lit(1)).alias("rows")), bronze_root, schema, table)
-        return (schema, table, int(obs.get["rows"]), True)
+        rows = int(obs.get["rows"])
+        if run_id:
+            write_commit(spark, bronze_root, run_id, name, {"rows_copied": rows})
+        return (schema, table, rows, True)
 
     done = run_concurrently({f"{s}\x00{t}": (lambda s=s, t=t: copy(s, t)) for s, t in listed})
     return spark.createDataFrame([done[f"{s}\x00{t}"] for s, t in listed], INGEST_SCHEMA)
 
 
-def full_refresh(spark: SparkSession, source, lake_root: str, run_id: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, source, lake_root: str, run_id: str | None = None,
+                 database: str | None = None) -> DataFrame:
     """Land, clean, model and publish: each stage starts after the previous one succeeded.
 
-    Returns view_name and row_count of the published Gold views.
+    A rerun with the same ``run_id`` goes on from the tables already landed,
+    even if the source has changed since.  With ``database`` the views outlast
+    the session.  Returns view_name and row_count of the published Gold views.
     """
     at = run_time()
     bronze, silver, gold = (f"{lake_root.rstrip('/')}/{layer}" for layer in ("bronze", "silver", "gold"))
-    ingest_all_tables(spark, source, bronze)
+    ingest_all_tables(spark, source, bronze, run_id)
     bronze_to_silver(spark, bronze, silver, ("SalesLT", "dbo"), at, run_id)
     silver_to_gold(spark, silver, gold, "SalesLT", at, run_id)
-    return views.publish_views(spark, gold, "SalesLT")
+    return views.publish_views(spark, gold, "SalesLT", database)
 
 
 # Query entry points: (spark, raw extract folder) -> DataFrame.

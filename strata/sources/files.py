@@ -61,8 +61,8 @@ def scan_table(spark: SparkSession, root: str, schema: str, table: str, fmt: str
     """
     df = spark.read.format(fmt).load(table_path(root, schema, table))
     if "_rejected" in df.columns:
-        df = df.where(~F.col("_rejected")).drop("_rejected", "_bucket")
-    return df
+        df = df.where(~F.col("_rejected")).drop("_rejected")
+    return df.drop("_bucket")
 
 
 def scan_silver(spark: SparkSession, root: str, schema: str, table: str, fmt: str = "parquet") -> DataFrame:

@@ -51,6 +51,11 @@ def read_sliced(df: DataFrame, column: str, n: int) -> DataFrame:
     return out
 
 
+def _sql_name(*parts: str) -> str:
+    """A possibly qualified name in standard SQL quotes."""
+    return ".".join('"' + part.replace('"', '""') + '"' for part in parts)
+
+
 def scan_jdbc_table(
     spark: SparkSession,
     url: str,
@@ -67,13 +72,13 @@ def scan_jdbc_table(
     parallel, each its own task; NULL keys go to the first slice.
     """
     props = dict(properties or {})
-    name = f'"{schema}"."{table}"'
+    name = _sql_name(schema, table)
     if partition_column and slices > 1:
         if bounds is None:
             row = (
                 spark.read.jdbc(
                     url,
-                    f'(SELECT MIN("{partition_column}") AS lo, MAX("{partition_column}") AS hi FROM {name}) b',
+                    f"(SELECT MIN({_sql_name(partition_column)}) AS lo, MAX({_sql_name(partition_column)}) AS hi FROM {name}) b",
                     properties=props,
                 ).first()
             )
@@ -105,4 +110,4 @@ def append_rows_jdbc(
     column); every task inserts its own partition in batches.
     """
     out = rows.withColumns({guid_col: new_guid(), modified_col: F.lit(at)})
-    out.write.mode("append").jdbc(url, f'"{schema}"."{table}"', properties=dict(properties or {}))
+    out.write.mode("append").jdbc(url, _sql_name(schema, table), properties=dict(properties or {}))

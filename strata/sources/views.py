@@ -36,7 +36,10 @@ def publish_views(
         path = f"{base}/{table}".replace("`", "``")
         target = f"{checked_identifier(database)}.{view}" if database else view
         kind = "VIEW" if database else "TEMPORARY VIEW"
-        spark.sql(f"CREATE OR REPLACE {kind} {target} AS SELECT * FROM {fmt}.`{path}`")
+        # Tables that are refreshed in parts are stored in buckets; readers needn't know.
+        bucketed = "_bucket" in spark.read.format(fmt).load(f"{base}/{table}").columns
+        columns = "* EXCEPT (_bucket)" if bucketed else "*"
+        spark.sql(f"CREATE OR REPLACE {kind} {target} AS SELECT {columns} FROM {fmt}.`{path}`")
         one = spark.table(target).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("view_name"), "row_count"
         )

@@ -23,10 +23,12 @@ from strata.operators.star import fact_sales
 from strata.plans import merge
 from strata.plans.runs import run_time
 from strata.sources.files import overwrite_table
-from strata.sources.storage import delete_path, path_exists
+from strata.sources.storage import delete_path, read_text_file, write_text_file
 from strata.specs import SALES_SPECS
 
 LINES = SALES_SPECS["SalesOrderDetail"]
+# Written beside the totals once they are whole.
+WHOLE_FILE = "_whole.json"
 
 
 def order_line_stream(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -74,6 +76,17 @@ def monthly_totals_for(lines: DataFrame, headers: DataFrame, months: DataFrame |
     return summaries.monthly_sales_summary(fact_sales(d, h, at))
 
 
+def _totals_are_whole(spark: SparkSession, path: str) -> bool:
+    return read_text_file(spark, f"{path}/{WHOLE_FILE}") == "true"
+
+
+def _replace_totals(spark: SparkSession, totals: DataFrame, path: str) -> None:
+    """Replace the totals; until that is finished they are marked as not whole."""
+    write_text_file(spark, f"{path}/{WHOLE_FILE}", "false")
+    overwrite_table(totals, path)
+    write_text_file(spark, f"{path}/{WHOLE_FILE}", "true")
+
+
 def stream_monthly_sales(
     spark: SparkSession,
     folder: str,
@@ -89,9 +102,10 @@ def stream_monthly_sales(
     Per micro-batch: merge the lines into the keyed Silver order lines, find
     the months of the orders the batch touched (through the Silver headers),
     recompute only those months, and rewrite the small totals table with the
-    other months carried over.  The totals table is replaced through a
-    staging copy, so readers never see it half written.
+    other months carried over.  If a stop left the totals without the mark of
+    a finished write, all months are recomputed from Silver.
     """
+    totals_path = totals_path.rstrip("/")
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
@@ -105,20 +119,21 @@ def stream_monthly_sales(
             .distinct()
         )
         months = [(r.m_year, r.m_month) for r in touched.collect()]
-        if not months:
+        whole = _totals_are_whole(session, totals_path)
+        if whole and not months:
             return
-        month_df = session.createDataFrame(months, "m_year int, m_month int")
+        month_df = session.createDataFrame(months, "m_year int, m_month int") if whole else None
         fresh = monthly_totals_for(merge.read_keyed_table(session, silver_path), headers, month_df, at)
-        if path_exists(session, totals_path):
+        if whole:
             kept = session.read.parquet(totals_path).join(
                 month_df,
                 (F.col("order_year") == month_df["m_year"]) & (F.col("order_month") == month_df["m_month"]),
                 "left_anti",
             )
             fresh = kept.unionByName(fresh)
-        staging = f"{totals_path.rstrip('/')}_staging_{epoch_id}"
+        staging = f"{totals_path}_staging_{epoch_id}"
         overwrite_table(fresh, staging)
-        overwrite_table(session.read.parquet(staging), totals_path)
+        _replace_totals(session, session.read.parquet(staging), totals_path)
         delete_path(session, staging)
 
     return (

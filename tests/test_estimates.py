@@ -19,18 +19,3 @@ def test_approx_customers_within_five_percent(spark):
               for r in dashboard.approx_unique_customers_by_month(spark, data).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-
-
-def test_gender_slice_keeps_exactly_the_female_titled_customers_lines(spark):
-    from pyspark.sql import functions as F
-
-    from strata.functions.people import gender_from_title
-
-    data = sf_dir("sf0.01")
-    lines = dashboard.slice_sales_by_gender(spark, data)
-    customers = gold.dim_customer(spark, data).withColumn("g", gender_from_title(F.col("title")))
-    female = {r.customer_id for r in customers.where(F.col("g") == "F").collect()}
-    got = lines.collect()
-    assert got and all(r.customer_id in female for r in got)
-    fact = gold.fact_sales(spark, data)
-    assert len(got) == fact.where(F.col("customer_id").isin(list(female))).count()

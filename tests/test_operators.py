@@ -6,7 +6,6 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions.people import gender_from_title
 from strata.functions.text import snake_case, snake_case_names
 from strata.operators import clean, dedup, quality, star, summaries
 from strata.plans.silver import clean_table
@@ -248,9 +247,14 @@ def test_slice_sales_matches_exactly(spark, star_inputs):
     assert summaries.slice_sales(fact, dim_c, products, [], []).count() == fact.count()
 
 
-def test_gender_from_title(spark):
-    df = spark.createDataFrame([("Mr.",), ("MRS",), (" sra. ",), ("Dr.",), (None,)], "t string")
-    assert [r.g for r in df.select(gender_from_title(F.col("t")).alias("g")).collect()] == ["M", "F", "F", None, None]
+def test_gender_slice_follows_the_latest_profile(spark):
+    # Made-up profiles: 2 changed from F to none, 3 to F, 4 is in lower case, 6 has copies.
+    profiles = [(1, " F ", 1), (2, "F", 1), (2, None, 2), (3, "M", 1), (3, "F", 2), (4, "f", 1), (5, "M", 1), (6, "F", 1), (6, "F", 1)]
+    profiles = spark.createDataFrame(profiles, "CustomerID long, Gender string, ModifiedDate int")
+    fact = spark.createDataFrame([(c, c) for c in (1, 1, 2, 3, 4, 5, 6, 7, None)], "line long, customer_id long")
+    got = summaries.slice_sales_by_gender(fact, profiles, ["F"])
+    assert sorted(r.customer_id for r in got.collect()) == [1, 1, 3, 6]
+    assert got.columns == fact.columns and summaries.slice_sales_by_gender(fact, profiles, []).count() == 9
 
 
 def test_summary_plans_have_no_python_or_cartesian_steps(spark, star_inputs):
