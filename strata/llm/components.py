@@ -27,11 +27,12 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
         met = upward.join(least, "a")
         downward = met.select("a", F.col("low").alias("b")).unionByName(met.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         after = kept(spark, downward.distinct(), "links")
-        # Every node has one link, to a node that has none: nothing is left to shorten.
-        unfinished = after.join(after.select(F.col("a").alias("b")), "b", "left_semi")
-        several = after.groupBy("a").count().where("count > 1")
+        # Done when every node has one link, to a node that has none: nothing is left to shorten.
+        ends = after.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.unionByName(after.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
         stars = after
-        if unfinished.isEmpty() and several.isEmpty():
+        if unfinished.isEmpty():
             break
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

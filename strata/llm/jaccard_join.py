@@ -250,7 +250,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     members = places.join(first, "place").join(firsts.select("id", "sketch"), "id")
     members = members.withColumns({"away": F.lit(None).cast("double"), "component": F.lit(None).cast("long")})
     members = kept(spark, members, "neighbourhoods")
-    pivots, measured, many = members.where("id = pivot"), None, 1
+    pivots, measured, labels, many = members.where("id = pivot"), None, None, 1
     # By sizes and sketches alone, some pairs can't link.  Those in one component,
     # or with distances to the first pivot that differ too much, needn't be tried.
     differing = " + ".join(f"bit_count(m.sketch[{k}] ^ p.sketch[{k}])" for k in range(SKETCH))
@@ -268,7 +268,9 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
         pairs = kept(spark, pairs, "pairs")
         now = kept(spark, _distances(given, pairs, words), "distances")
         measured = now if measured is None else measured.unionByName(now)
-        linked = measured.where(f"100 * shared >= {percent} * either").select("a", "b")
+        linked = now.where(f"100 * shared >= {percent} * either").select("a", "b")
+        if labels is not None:  # what was linked before enters as one link for each document
+            linked = linked.unionByName(labels.toDF("a", "b"))
         labels = kept(spark, connected_components(spark, linked), "components")
         if many == 1:
             far = measured.select("a", "b", (1 - F.col("shared") / F.col("either")).alias("away"))
