@@ -14,9 +14,9 @@ the sizes of partitions and documents.  Null texts are empty documents.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -30,7 +30,7 @@ from strata.llm.tables import read_table
 from strata.sources.storage import fresh_dir
 
 SHARD_TOKENS = 2_000_000
-REMEMBERED = 400_000  # words a task keeps the tokens of
+REMEMBERED = 1_000_000  # words a task keeps the tokens of
 HEADER = "<4sBQQ"  # magic, bits in an id, documents, tokens
 MAGIC = b"WMT1"
 
@@ -130,15 +130,14 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.split = re.compile("[ \n]+").split
 
-    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        split = [self.split(text or "") for text in texts]
+    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
+        split = [(text or b"").split() for text in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = list({word for words in split for word in words if word not in self.known})
-        found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, np.uint32).tobytes()) for word, e in zip(new, found))
+        new = [word for word in set().union(*split) if word not in self.known]
+        found = self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new], add_special_tokens=False)
+        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
 
 
@@ -163,7 +162,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str, text:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                for doc, tokens in zip(part.column(0).to_pylist(), known.encode(part.column(1).to_pylist())):
+                for doc, tokens in zip(part.column(0).to_pylist(), known.encode(part.column(1).cast(pa.binary()).to_pylist())):
                     ids.append(doc)
                     parts.append(np.append(tokens, np.uint32(end_id)))
                     held += len(parts[-1])
