@@ -36,7 +36,7 @@ def line_keys(texts: pa.Array) -> pa.Array:
 
 
 def drop_shared_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text: str = "text", doc_id: str = "doc_id"
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text: str = "text", doc_id: str = "doc_id", copies_count_once: bool = False
 ) -> DataFrame:
     """``docs`` without the lines whose key at least ``min_documents`` different documents hold.
 
@@ -45,6 +45,9 @@ def drop_shared_lines(
     empty text is one empty line, and a null text stays null.  Repeated rows of
     one document count once and are all treated alike.  Rows without an id lose
     shared lines too, but do not count as documents.
+
+    With ``copies_count_once``, documents of the same text count as one, so that
+    a text in many copies keeps its lines and a later step can keep one copy.
     """
     lines = F.split(F.coalesce(F.col("_text"), F.lit("")), "\n")
     others = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
@@ -56,7 +59,8 @@ def drop_shared_lines(
     )
     placed = whole.select("_id", "_version", F.posexplode(line_keys("_text")).alias("_at", "_key")).where("_key is not null")
     placed = kept(docs.sparkSession, placed, "line-keys")
-    shared = placed.groupBy("_key").agg(F.count_distinct("_id").alias("_docs")).where(F.col("_docs") >= min_documents)
+    holder = F.when(F.col("_id").isNotNull(), F.col("_version")) if copies_count_once else F.col("_id")
+    shared = placed.groupBy("_key").agg(F.count_distinct(holder).alias("_docs")).where(F.col("_docs") >= min_documents)
     lost = placed.join(shared.select("_key"), "_key").groupBy("_id", "_version").agg(F.collect_set("_at").alias("_lost"))
     lost = lost.select(F.col("_id").alias("_lost_id"), F.col("_version").alias("_lost_version"), "_lost")
     same = F.col("_id").eqNullSafe(F.col("_lost_id")) & (F.col("_version") == F.col("_lost_version"))

@@ -6,7 +6,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import byte_bpe, jaccard_join, line_dedup, quality_cascade, sentence_dedup, source_mixing
 
 PROSE = "The river rose by night and the mill stood still until the miller came back from town with flour. "
@@ -46,6 +48,14 @@ def test_shared_lines_go_and_others_stay(spark):
     assert (got[5].n_lines, got[5].n_dropped, got[5].n_words) == (4, 1, 7)
 
 
+def test_one_of_many_copies_reaches_the_end_of_line_and_document_dedup(spark):
+    texts = [PROSE + "\nIts second line."] * 12 + [f"Text {k} has {k * k} words.\nAll rights reserved." for k in range(10)]
+    docs = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+    lines = corpus_pipeline.drop_common_lines(spark, docs, "")
+    left = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, lines, "").collect()}
+    assert left == {0: texts[0]} | {12 + k: f"Text {k} has {k * k} words." for k in range(10)}
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
 def test_components_equal_brute_force(spark, words, percent):
     rng = np.random.default_rng(3)
