@@ -4,10 +4,12 @@ Every run of ``SPAN`` consecutive sentences is hashed, and equal spans of all
 documents are joined.  The first one, by document id and position, stays; sentences
 that any later one covers are removed.  What remains of a text is unchanged.
 
+Short spans recur by chance.  Where the sentences hold under ``LEAST_WORDS`` words, as
+in menus, tables and verse, a span takes in further ones until it has that many.
+
 Sentences end at . ! ? or a line break.  Long ones also end after a word whose hash
 says so, so that a passage falls into the same parts wherever it stands and cuts at
-its edges cost little.  Spans under ``LEAST_WORDS`` words are ignored, because short
-ones recur by chance.
+its edges cost little.
 """
 
 from __future__ import annotations
@@ -35,20 +37,37 @@ _WORDS = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 def sentences(text: bytes) -> tuple[list[bytes], list[int]]:
     """Sentences with the white space after them, and their numbers of words.  Joined, they are the text."""
     parts, sizes, start, words = [], [], 0, 0
-    for found in _WORDS.finditer(text):
+    end = len(text) - len(text.lstrip())
+    for piece, word in zip(_WORDS.findall(text), text.split()):
         words += 1
-        piece = found.group()
-        word = piece.rstrip()
-        if word[-1:] in b".!?" or b"\n" in piece or words >= LONG and zlib.crc32(word) % 4 == 0:
-            parts.append(text[start : found.end()])
+        end += len(piece)
+        if word[-1] in b".!?" or b"\n" in piece or words >= LONG and not zlib.crc32(word) & 3:
+            parts.append(text[start:end])
             sizes.append(words)
-            start, words = found.end(), 0
+            start, words = end, 0
     if start < len(text):
         parts.append(text[start:])
         sizes.append(words)
     return parts, sizes
 
 
+def span_ends(sizes: list[int]) -> list[int]:
+    """For each sentence that a span starts at, the index after its last one.
+
+    Sentences near the end of a text, with too little after them, start none.
+    """
+    ends, end, words = [], 0, 0
+    for start, size in enumerate(sizes):
+        while end < len(sizes) and (end < start + SPAN or words < LEAST_WORDS):
+            words += sizes[end]
+            end += 1
+        if end < start + SPAN or words < LEAST_WORDS:
+            break
+        ends.append(end)
+        words -= size
+    return ends
+
+
 def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 1000):
@@ -56,8 +75,7 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text in part.column(1).cast(pa.binary()).to_pylist():
                 parts, sizes = sentences(text or b"")
                 keys = [b" ".join(p.split()) for p in parts]
-                enough = (sum(sizes[k : k + SPAN]) >= LEAST_WORDS for k in range(len(parts) - SPAN + 1))
-                spans.append([xxhash.xxh3_64_intdigest(b"\n".join(keys[k : k + SPAN])) - (1 << 63) if ok else None for k, ok in enumerate(enough)])
+                spans.append([xxhash.xxh3_64_intdigest(b"\n".join(keys[k:end])) - (1 << 63) for k, end in enumerate(span_ends(sizes))])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(spans, pa.list_(pa.int64()))], ["id", "spans"])
 
 
@@ -65,8 +83,10 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     rows = []
     for text, starts in zip(texts.cast(pa.binary()).to_pylist(), repeated.to_pylist()):
-        parts, _ = sentences(text or b"")
-        gone = {k + i for k in starts or () for i in range(SPAN)}
+        parts, sizes = sentences(text or b"")
+        ends = span_ends(sizes) if starts else []
+        # Starts found in another row of the same id may lie beyond this text.
+        gone = {k for start in starts or () if start < len(ends) for k in range(start, ends[start])}
         left = text if text is None or not gone else b"".join(p for k, p in enumerate(parts) if k not in gone)
         rows.append({"text": left if left is None else left.decode(), "n_sentences": len(parts), "n_removed": len(gone)})
     return pa.array(rows, pa.struct([("text", pa.string()), ("n_sentences", pa.int64()), ("n_removed", pa.int64())]))
@@ -82,7 +102,7 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
     ids, texts = F.col(quote_identifier(doc_id)), F.col(quote_identifier(text))
     given = docs.select(ids.cast("long").alias("id"), texts.alias("text")).where("id is not null")
     hashed = given.mapInArrow(_hash_spans, "id long, spans array<long>").select("id", F.posexplode("spans").alias("at", "span"))
-    spans = kept(docs.sparkSession, hashed.where("span is not null"), "sentence-spans")
+    spans = kept(docs.sparkSession, hashed, "sentence-spans")
     # Counting combines in each task first, so a passage in very many documents stays small.
     firsts = spans.groupBy("span").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = spans.join(firsts, "span").where(F.struct("id", "at") != F.col("first"))

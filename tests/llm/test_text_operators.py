@@ -112,3 +112,11 @@ def test_later_copies_of_a_passage_go(spark):
     assert [got[k].text for k in (0, 1, 2, 4)] == [texts[k] for k in (0, 1, 2, 4)]
     assert got[3].text.startswith("Quite another text here. ") and got[3].text.endswith("Its own end.") and "number 4" not in got[3].text
     assert hashlib.sha256(b"".join(sentence_dedup.sentences(passage.encode())[0])).digest() == hashlib.sha256(passage.encode()).digest()
+
+
+def test_later_copies_of_short_lines_go(spark):
+    menu = "".join(f"Dish {k} {k * 3}\n" for k in range(20))
+    texts = ["Monday at noon\n" + menu, "Our second house has this for its guests.\n" + menu + "Closed on Sundays.", "Dish 4 12\nDish 5 15\n"]
+    got = {r.doc_id: r for r in sentence_dedup.drop_repeated_passages(frame(spark, texts)).collect()}
+    assert (got[0].text, got[2].text) == (texts[0], texts[2])
+    assert got[1].text == "Our second house has this for its guests.\nClosed on Sundays." and got[1].n_removed == 20
