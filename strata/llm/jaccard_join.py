@@ -21,9 +21,10 @@ metric on such sets.  Documents link when they lie within a radius ``r``.
 So a group of thousands of near copies costs about one comparison for each member,
 not one for each pair, and no group is gathered in one task.
 
-Sets with up to 40 shingles meet by the shingles themselves, which misses nothing.
-Larger ones use up to 64 parts, of which two sets at exactly the radius agree on
-each with a chance of 0.3 to 0.4, so that a link is missed with a chance below 1e-9.
+Sets with up to 320 shingles meet by the shingles themselves, which misses nothing.
+Larger ones use 64 parts.  At a similarity of 80 per cent or more, two sets at exactly
+the radius agree on each with a chance of at least 0.28, so that a link is missed with
+a chance below 1e-9, or below 1e-7 where common passages leave few other shingles.
 Passages that many documents share are left out of this where enough else remains.
 """
 
@@ -41,9 +42,9 @@ from strata.functions.text import quote_identifier
 from strata.llm.components import connected_components
 from strata.llm.tables import kept, read_table
 
-SMALL_SET = 40  # shingles; up to here sets meet by single shingles
 PART_SHINGLES = 5  # expected in each part of a larger set
 PARTS = 64  # looked at in each ring
+SMALL_SET = PARTS * PART_SHINGLES  # shingles; up to here sets meet by single shingles, as they would have fewer parts
 # At most SAMPLE_DOCUMENTS / COMMON_DOCUMENTS sets' worth of shingles are common.
 SAMPLE_DOCUMENTS = 10_000
 COMMON_DOCUMENTS = 10

@@ -82,6 +82,15 @@ def test_components_equal_brute_force(spark, words, percent):
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), p) for s, p in zip(sets, parent)]
 
 
+@pytest.mark.parametrize("small,large", [(46, 57), (58, 72), (80, 100), (240, 300)])
+def test_sets_at_the_limit_always_meet(small, large):
+    rng, bounds, common = np.random.default_rng(5), jaccard_join.rings(80, 1000), np.array([], np.uint64)
+    for _ in range(3000):
+        shingles = rng.integers(0, 1 << 63, large).astype(np.uint64)
+        places = [jaccard_join.meeting_points(np.sort(s), 80, bounds, common) for s in (shingles[:small], shingles)]
+        assert len(np.intersect1d(*places))
+
+
 def test_mix_meets_targets(spark):
     texts = [None, ""] + ["w " * (1 + k * 37 % 90) for k in range(400)]
     rows = source_mixing.mix_sources(frame(spark, texts)).collect()
