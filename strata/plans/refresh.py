@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from strata.plans.erase import SourceWithoutErased
 from strata.plans.gold import silver_to_gold
 from strata.plans.runs import read_commit, run_concurrently, run_time, write_commit
 from strata.plans.silver import bronze_to_silver
@@ -82,19 +83,20 @@ def ingest_all_tables(spark: SparkSession, source, bronze_root: str, run_id: str
 
 
 def full_refresh(spark: SparkSession, source, lake_root: str, run_id: str | None = None,
-                 database: str | None = None) -> DataFrame:
+                 database: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Land, clean, model and publish: each stage starts after the previous one succeeded.
 
     A rerun with the same ``run_id`` goes on from the tables already landed,
     even if the source has changed since.  With ``database`` the views outlast
-    the session.  Returns view_name and row_count of the published Gold views.
+    the session.  ``fmt`` is the table format of Silver and Gold.  Customers
+    erased from the lake are not copied again.  Returns view_name and row_count of the published Gold views.
     """
     at = run_time()
     bronze, silver, gold = (f"{lake_root.rstrip('/')}/{layer}" for layer in ("bronze", "silver", "gold"))
-    ingest_all_tables(spark, source, bronze, run_id)
-    bronze_to_silver(spark, bronze, silver, ("SalesLT", "dbo"), at, run_id)
-    silver_to_gold(spark, silver, gold, "SalesLT", at, run_id)
-    return views.publish_views(spark, gold, "SalesLT", database)
+    ingest_all_tables(spark, SourceWithoutErased(spark, source, lake_root), bronze, run_id)
+    bronze_to_silver(spark, bronze, silver, ("SalesLT", "dbo"), at, run_id, fmt)
+    silver_to_gold(spark, silver, gold, "SalesLT", at, run_id, fmt)
+    return views.publish_views(spark, gold, "SalesLT", database, fmt)
 
 
 # Query entry points: (spark, raw extract folder) -> DataFrame.

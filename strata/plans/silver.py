@@ -7,7 +7,7 @@ leaves Silver even if an older version was valid.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,19 +33,29 @@ def clean_table(df: DataFrame, spec: TableSpec, at: datetime) -> DataFrame:
     return clean.add_lineage(quality.validate(before_rules(df, spec), spec), spec.schema, spec.table, at)
 
 
-def silver_frames(spark: SparkSession, raw_root: str, at: datetime | None = None) -> LazyFrames:
-    """Snake-cased Silver frames of the eight sales tables, built from raw extracts on first use.
+def clean_frames(raw: Mapping[str, DataFrame], at: datetime | None = None) -> LazyFrames:
+    """Snake-cased Silver frames of raw sales tables, given by table name, each planned on first use.
 
     Lineage columns are dropped: they never reach Gold.
     """
     at = at or run_time()
 
     def build(table: str) -> DataFrame:
-        spec = SALES_SPECS[table]
-        raw = extracts.read_extract(spark, raw_root, spec.schema, table)
-        return clean.snake_case_columns(clean.drop_lineage(clean_table(raw, spec, at)))
+        return clean.snake_case_columns(clean.drop_lineage(clean_table(raw[table], SALES_SPECS[table], at)))
+
+    return LazyFrames({t: (lambda t=t: build(t)) for t in raw})
+
 
-    return LazyFrames({t: (lambda t=t: build(t)) for t in extracts.SALES_TABLES})
+def raw_frames(spark: SparkSession, raw_root: str) -> LazyFrames:
+    """The eight sales tables of an extract folder, each read on first use."""
+    return LazyFrames({
+        t: (lambda t=t: extracts.read_extract(spark, raw_root, SALES_SPECS[t].schema, t)) for t in extracts.SALES_TABLES
+    })
+
+
+def silver_frames(spark: SparkSession, raw_root: str, at: datetime | None = None) -> LazyFrames:
+    """Snake-cased Silver frames of the eight sales tables, built from raw extracts on first use."""
+    return clean_frames(raw_frames(spark, raw_root), at)
 
 
 def _silver_query(spark: SparkSession, raw_root: str, schema: str, table: str) -> DataFrame:

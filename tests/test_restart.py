@@ -41,7 +41,7 @@ def test_first_load_stopped_before_its_record_is_repeated(spark, scratch, lines,
 def test_merge_stopped_while_replacing_buckets_is_completed(spark, scratch, lines, monkeypatch):
     at, path = run_time(), f"{scratch}/lines"
     first, second = lines.where("SalesOrderID % 2 = 0"), lines.where("SalesOrderID % 2 = 1")
-    merge.write_keyed_table(first, path, LINES, at, buckets=8)
+    merge.write_keyed_table(first, path, LINES, at, width=20)
 
     def lose_a_bucket(spark, path, staging):
         spark.read.parquet(path).drop("_bucket").limit(0).write.mode("overwrite").parquet(f"{path}/_bucket=1")
@@ -52,7 +52,7 @@ def test_merge_stopped_while_replacing_buckets_is_completed(spark, scratch, line
         merge.merge_into_keyed_table(spark, second, path, LINES, at)
     # The next batch is another one: what the stopped merge had staged must not be lost.
     merge.merge_into_keyed_table(spark, second.limit(1), path, LINES, at)
-    merge.write_keyed_table(first.unionByName(second), f"{scratch}/whole", LINES, at, buckets=8)
+    merge.write_keyed_table(first.unionByName(second), f"{scratch}/whole", LINES, at, width=20)
     assert canonical(merge.read_keyed_table(spark, path).collect()) == canonical(merge.read_keyed_table(spark, f"{scratch}/whole").collect())
 
 
