@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,22 +40,28 @@ def dedup_by_key(
     present = [k for k in keys if k in df.columns]
     if not present:
         return df
-    latest = [c for c in latest_by if c in df.columns and c not in present]
-    first = [c for c in tie_break if c in df.columns and c not in present and c not in latest]
+    return df.withColumn(_RANK, rank_in_key(df, present, latest_by, tie_break)).where(F.col(_RANK) == 1).drop(_RANK)
+
+
+def rank_in_key(
+    df: DataFrame, keys: Sequence[str], latest_by: Sequence[str] = ("ModifiedDate",), tie_break: Sequence[str] = ("rowguid",)
+) -> Column:
+    """Place of each row among those of its key; the first is the one that dedup_by_key keeps."""
+    latest = [c for c in latest_by if c in df.columns and c not in keys]
+    first = [c for c in tie_break if c in df.columns and c not in keys and c not in latest]
     ties = first + [
         f.name
         for f in df.schema.fields
-        if f.name not in present and f.name not in latest and f.name not in first
+        if f.name not in keys and f.name not in latest and f.name not in first
         and _orderable(f.dataType)
     ]
     order = [f"{quote_identifier(c)} DESC NULLS LAST" for c in latest]
     order += [f"{quote_identifier(c)} ASC NULLS LAST" for c in ties]
     # One SQL expression for the whole window keeps plan building cheap on the driver.
-    rank = F.expr(
-        f"row_number() OVER (PARTITION BY {', '.join(quote_identifier(k) for k in present)} "
+    return F.expr(
+        f"row_number() OVER (PARTITION BY {', '.join(quote_identifier(k) for k in keys)} "
         f"ORDER BY {', '.join(order)})"
     )
-    return df.withColumn(_RANK, rank).where(F.col(_RANK) == 1).drop(_RANK)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
