@@ -52,11 +52,16 @@ def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFram
         round_money(F.sum("net_sales_amount")).alias("total_sales"),
         round_money(F.avg("net_sales_amount")).alias("average_line_value"),
         F.max("order_date").alias("last_order_date"),
-    ).alias("t")
+    )
+    return with_customer_names(totals, dim_customer)
+
+
+def with_customer_names(totals: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Customer totals with the names and places of known customers."""
     names = dim_customer.select(
         "customer_id", "first_name", "last_name", "company_name", "city", "country_region"
     ).alias("n")
-    return totals.join(names, F.col("t.customer_id") == F.col("n.customer_id"), "left").select(
+    return totals.alias("t").join(names, F.col("t.customer_id") == F.col("n.customer_id"), "left").select(
         F.col("t.customer_id"),
         "n.first_name", "n.last_name", "n.company_name", "n.city", "n.country_region",
         "t.total_orders", "t.total_units_purchased", "t.total_sales",
@@ -64,9 +69,12 @@ def customer_sales_summary(fact: DataFrame, dim_customer: DataFrame) -> DataFram
     )
 
 
-def product_totals(fact: DataFrame) -> DataFrame:
-    """Per product: units, distinct orders and unrounded gross, discount and net sums."""
-    return fact.groupBy("product_id").agg(
+def product_totals(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per product: units, distinct orders and unrounded gross, discount and net sums.
+
+    ``within`` is as in customer_month_totals.
+    """
+    return fact.groupBy(*within, "product_id").agg(
         F.sum("order_qty").cast("bigint").alias("units_sold"),
         F.countDistinct("sales_order_id").alias("order_count"),
         F.sum("gross_sales_amount").alias("gross_sum"),
@@ -82,9 +90,13 @@ def product_sales_summary(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     because product_id is the dimension's key, and a hot product meets the
     join as one row.
     """
-    totals = product_totals(fact).alias("t")
+    return with_product_names(product_totals(fact), dim_product)
+
+
+def with_product_names(totals: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Product totals, rounded, with the names and categories of known products."""
     names = dim_product.select("product_id", "product_name", "product_category").alias("p")
-    return totals.join(names, F.col("t.product_id") == F.col("p.product_id"), "left").select(
+    return totals.alias("t").join(names, F.col("t.product_id") == F.col("p.product_id"), "left").select(
         F.col("t.product_id"),
         "p.product_name",
         "p.product_category",
@@ -126,6 +138,43 @@ def monthly_sales_summary(fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_month_totals(fact: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Partial totals per customer and month, from which both summaries below can be made.
+
+    ``within`` names columns that no order crosses, such as a range of order ids,
+    so totals of several such parts add up.
+    """
+    return fact.groupBy(*within, "order_year", "order_month", "customer_id").agg(
+        F.countDistinct("sales_order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("bigint").alias("units"),
+        F.sum("net_sales_amount").alias("net"), F.max("order_date").alias("last_order_date"),
+    )
+
+
+def monthly_summary_of_totals(totals: DataFrame) -> DataFrame:
+    """What monthly_sales_summary gives, from partial totals."""
+    return totals.groupBy("order_year", "order_month").agg(
+        F.sum("orders").alias("total_orders"), F.countDistinct("customer_id").alias("unique_customers"),
+        F.sum("units").alias("units_sold"), round_money(F.sum("net")).alias("net_sales"),
+    )
+
+
+def customer_summary_of_totals(totals: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """What customer_sales_summary gives, from partial totals."""
+    # These types leave room for the digits that decide how a mean is rounded.
+    mean = F.sum("net").cast("decimal(28,6)") / F.sum("lines").cast("decimal(10,0)")
+    summed = totals.groupBy("customer_id").agg(
+        F.sum("orders").alias("total_orders"), F.sum("units").alias("total_units_purchased"), round_money(F.sum("net")).alias("total_sales"),
+        round_money(mean).alias("average_line_value"), F.max("last_order_date").alias("last_order_date"),
+    )
+    return with_customer_names(summed, dim_customer)
+
+
+def product_summary_of_totals(totals: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """What product_sales_summary gives, from product_totals of parts of the fact."""
+    names = ("units_sold", "order_count", "gross_sum", "discount_sum", "net_sum")
+    return with_product_names(totals.groupBy("product_id").agg(*[F.sum(n).alias(n) for n in names]), dim_product)
+
+
 def order_status_summary(fact_orders: DataFrame) -> DataFrame:
     """Per month and order status: orders and their total due, from the order fact.
 

@@ -87,6 +87,29 @@ def _replace_totals(spark: SparkSession, totals: DataFrame, path: str) -> None:
     write_text_file(spark, f"{path}/{WHOLE_FILE}", "true")
 
 
+def _replace_parts(spark: SparkSession, silver_path: str, headers: DataFrame, path: str,
+                   touched: list[int] | None, at: datetime) -> list[tuple[int, int]]:
+    """Make the partial totals of the touched order ranges (all when None) anew; returns their months, old and new."""
+    width = merge.table_width(spark, silver_path)
+    order_range = merge.bucket_of("sales_order_id", width)
+    lines = snake_case_columns(drop_lineage(merge.read_keyed_table(spark, silver_path, touched)))
+    h = snake_case_columns(drop_lineage(headers))
+    if touched is not None:
+        h = h.where(order_range.isin(touched))
+    parts = summaries.customer_month_totals(fact_sales(lines, h, at).withColumn(merge.BUCKET, order_range), [merge.BUCKET])
+    month = ["order_year", "order_month"]
+    if touched is None:
+        overwrite_table(parts, path, partition_by=[merge.BUCKET])
+        if not merge.bucket_numbers(spark, path):
+            overwrite_table(parts.limit(0), path)
+        return []
+    # Months are bounded by the calendar span of the orders, so they may be collected.
+    stored = lambda: spark.read.parquet(path).where(F.col(merge.BUCKET).isin(touched)).select(*month).distinct().collect()
+    before = stored()
+    merge.replace_buckets(spark, path, parts, touched)
+    return sorted({tuple(r) for r in before + stored()})
+
+
 def stream_monthly_sales(
     spark: SparkSession,
     folder: str,
@@ -99,37 +122,32 @@ def stream_monthly_sales(
 ) -> StreamingQuery:
     """Start keeping monthly sales totals current while order-line files arrive.
 
-    Per micro-batch: merge the lines into the keyed Silver order lines, find
-    the months of the orders the batch touched (through the Silver headers),
-    recompute only those months, and rewrite the small totals table with the
-    other months carried over.  If a stop left the totals without the mark of
-    a finished write, all months are recomputed from Silver.
+    Per micro-batch: merge the lines into the keyed Silver order lines, make the
+    partial totals per customer and month anew for the order ranges the merge
+    touched, and add up the partial totals of the months in these ranges.  Other
+    ranges of the lines aren't read, and other months carry over.  Partial totals
+    are kept beside the totals.  If a stop left the totals without the mark of a
+    finished write, all months are made anew.
     """
     totals_path = totals_path.rstrip("/")
+    parts_path = f"{totals_path}_parts"
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         session = batch.sparkSession
         at = run_time()
-        merge.merge_into_keyed_table(session, batch, silver_path, LINES, at)
-        orders = batch.select(F.col("SalesOrderID").alias("__order")).distinct()
-        # Months are bounded by the calendar span of the orders, so they may be collected.
-        touched = (
-            headers.join(orders, headers["SalesOrderID"] == orders["__order"], "left_semi")
-            .select(F.year("OrderDate").alias("m_year"), F.month("OrderDate").alias("m_month"))
-            .distinct()
-        )
-        months = [(r.m_year, r.m_month) for r in touched.collect()]
         whole = _totals_are_whole(session, totals_path)
-        if whole and not months:
+        touched = merge.merge_into_keyed_table(session, batch, silver_path, LINES, at)
+        if whole and not touched:
             return
-        month_df = session.createDataFrame(months, "m_year int, m_month int") if whole else None
-        fresh = monthly_totals_for(merge.read_keyed_table(session, silver_path), headers, month_df, at)
+        write_text_file(session, f"{totals_path}/{WHOLE_FILE}", "false")
+        months = _replace_parts(session, silver_path, headers, parts_path, touched if whole else None, at)
+        parts = session.read.parquet(parts_path)
+        if whole:
+            month_df = session.createDataFrame(months, "order_year int, order_month int")
+            parts = parts.join(month_df, ["order_year", "order_month"], "left_semi")
+        fresh = summaries.monthly_summary_of_totals(parts)
         if whole:
-            kept = session.read.parquet(totals_path).join(
-                month_df,
-                (F.col("order_year") == month_df["m_year"]) & (F.col("order_month") == month_df["m_month"]),
-                "left_anti",
-            )
+            kept = session.read.parquet(totals_path).join(month_df, ["order_year", "order_month"], "left_anti")
             fresh = kept.unionByName(fresh)
         staging = f"{totals_path}_staging_{epoch_id}"
         overwrite_table(fresh, staging)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from strata.plans import merge, refresh
+from strata.plans import incremental, merge, refresh
 from strata.plans.runs import run_time
 from strata.sources import extracts, files
 from strata.sources.storage import write_text_file
@@ -108,3 +108,23 @@ def test_source_tables_are_read_in_slices_of_their_key(monkeypatch):
     source.read("SalesLT", "SalesOrderDetail")
     source.read("dbo", "ErrorLog")
     assert asked == [("SalesLT", "SalesOrderDetail", "SalesOrderID", 4), ("dbo", "ErrorLog", None, 4)]
+
+
+def test_gold_refresh_stopped_halfway_is_completed_by_the_next(spark, scratch, monkeypatch):
+    raw = {t: extracts.read_extract(spark, sf_dir("sf0.001"), "SalesLT", t) for t in extracts.SALES_TABLES}
+    paths, at = {t: f"{scratch}/silver/{t}" for t in raw}, run_time()
+    later = {t: df.where("ModifiedDate >= '2024-06-01'") for t, df in raw.items()}
+    for t, df in raw.items():
+        merge.write_keyed_table(df.where("ModifiedDate < '2024-06-01'"), paths[t], SALES_SPECS[t], at, width=500)
+    incremental.build_bucketed_gold(spark, paths, f"{scratch}/gold", at)
+    for t, df in later.items():
+        merge.merge_into_keyed_table(spark, df, paths[t], SALES_SPECS[t], at)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(incremental.summaries, "monthly_summary_of_totals", stop)
+        incremental.refresh_gold(spark, paths, f"{scratch}/gold", later, at)
+    # The next refresh has other changes: what the stopped one had to do must not be lost.
+    incremental.refresh_gold(spark, paths, f"{scratch}/gold", {"Customer": raw["Customer"].limit(1)}, at)
+    incremental.build_bucketed_gold(spark, paths, f"{scratch}/rebuilt", at)
+    for name in incremental.GOLD_ORDER:
+        got, want = (incremental.read_gold(spark, f"{scratch}/{root}", name).drop("gold_processed_at") for root in ("gold", "rebuilt"))
+        assert canonical(got.collect()) == canonical(want.collect()), name
