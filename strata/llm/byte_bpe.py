@@ -29,55 +29,82 @@ from strata.llm.tables import read_table
 # How this vocabulary's texts are split before merging.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 REMEMBERED = 400_000  # pieces a task keeps
-
-
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int]) -> list[np.ndarray]:
-    """Token ids of each piece: always the pair of lowest rank is merged, the leftmost first."""
-    data = b"".join(pieces)
-    token = [data[i : i + 1] for i in range(len(data))]
-    ends = np.cumsum([len(p) for p in pieces]).tolist()
-    after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
-    for end in ends:
-        after[end - 1] = -1
-        if end < len(data):
-            before[end] = -1
-    places: dict[int, list[int]] = {}
-    waiting: list[int] = []
-
-    def index(at: int) -> None:
-        rank = ranks.get(token[at] + token[after[at]])
-        if rank is not None:
-            found = places.get(rank)
-            if not found:
-                places[rank] = found = []
-                heapq.heappush(waiting, rank)
-            heapq.heappush(found, at)
-
-    for at in range(len(data)):
-        if after[at] >= 0:
-            index(at)
+PAIR_BITS = 20  # more than the bits of a token id
+
+
+class Merges:
+    """Which pairs of adjacent tokens merge into which token; a token's rank is its id."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        parts = ((ranks.get(token[:i]), ranks.get(token[i:]), rank) for token, rank in ranks.items() for i in range(1, len(token)))
+        self.merged = {left << PAIR_BITS | right: rank for left, right, rank in parts if left is not None and right is not None}
+        self.first = np.full((256, 256), -1)
+        for left in range(256):
+            for right in range(256):
+                self.first[left, right] = ranks.get(bytes([left, right]), -1)
+
+
+def replay_merges(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """Token ids of each piece as 32-bit integers: always the pair of lowest rank is merged, the leftmost first.
+
+    All pieces lie end to end, and ``places`` is the inverted index from a pair's
+    rank to where it stands.  Ranks are worked off in order.  A merge looks at its
+    two neighbours only, which may enter the index under new ranks.
+    """
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    ends = np.cumsum([len(p) for p in pieces])
+    token = merges.bytes[data].tolist()
+    after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+    after[ends - 1] = -1
+    before[np.concatenate([[0], ends[:-1]])] = -1
+    found = merges.first[data[:-1], data[1:]]
+    found[ends[:-1] - 1] = -1
+    order = np.argsort(found, kind="stable")[np.count_nonzero(found < 0) :]
+    waiting, starts = np.unique(found[order], return_index=True)
+    waiting = waiting.tolist()  # sorted, so a heap
+    places = dict(zip(waiting, (part.tolist() for part in np.split(order, starts[1:]))))
+    after, before, merged = after.tolist(), before.tolist(), merges.merged.get
     while waiting:
-        rank = waiting[0]
-        at = heapq.heappop(places[rank])
-        if not places[rank]:
-            heapq.heappop(waiting)
-        right = after[at]
-        # An earlier merge may have changed what stands here.
-        if token[at] is None or right < 0 or ranks.get(token[at] + token[right]) != rank:
-            continue
-        token[at] += token[right]
-        token[right] = None
-        after[at] = after[right]
-        if after[at] >= 0:
-            before[after[at]] = at
-            index(at)
-        if before[at] >= 0:
-            index(before[at])
-    ids, start = [], 0
-    for end in ends:
-        ids.append(np.array([ranks[t] for t in token[start:end] if t is not None], np.int32))
-        start = end
-    return ids
+        rank = heapq.heappop(waiting)
+        standing = places.pop(rank)
+        standing.sort()
+        for done, at in enumerate(standing, 1):
+            right = after[at]
+            # An earlier merge may have changed what stands here.
+            if right < 0 or token[at] < 0 or merged(token[at] << PAIR_BITS | token[right]) != rank:
+                continue
+            token[at], token[right] = rank, -1
+            after[at] = following = after[right]
+            lower = False
+            if following >= 0:
+                before[following] = at
+                new = merged(rank << PAIR_BITS | token[following])
+                if new is not None:
+                    lower = new < rank
+                    if new in places:
+                        places[new].append(at)
+                    else:
+                        places[new] = [at]
+                        heapq.heappush(waiting, new)
+            left = before[at]
+            if left >= 0:
+                new = merged(token[left] << PAIR_BITS | rank)
+                if new is not None:
+                    lower = lower or new < rank
+                    if new in places:
+                        places[new].append(left)
+                    else:
+                        places[new] = [left]
+                        heapq.heappush(waiting, new)
+            if lower and done < len(standing):  # the new pair comes first
+                places[rank] = standing[done:] + places.get(rank, [])
+                heapq.heappush(waiting, rank)
+                break
+    tokens = np.array(token, np.int32)
+    stops = (4 * np.cumsum(tokens >= 0)[ends - 1]).tolist()
+    left = tokens[tokens >= 0].tobytes()
+    return [left[start:stop] for start, stop in zip([0, *stops], stops)]
 
 
 class Vocabulary:
@@ -88,6 +115,7 @@ class Vocabulary:
             self.ranks = {base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.names = {rank: str(rank) for rank in self.tokens}
+        self.merges = Merges(self.ranks)
         self.split = regex.compile(PIECES).findall
         self.known: dict[str, bytes] = {}
 
@@ -98,8 +126,7 @@ class Vocabulary:
             self.known, new = {}, list({piece for pieces in split for piece in pieces})
         for start in range(0, len(new), 20_000):
             part = new[start : start + 20_000]
-            found = replay_merges([p.encode() for p in part], self.ranks)
-            self.known.update((p, ids.tobytes()) for p, ids in zip(part, found))
+            self.known.update(zip(part, replay_merges([p.encode() for p in part], self.merges)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in split]
 
     def decode(self, ids: np.ndarray) -> bytes:

@@ -7,8 +7,8 @@ a position to its token, and finding bits (select) leads back, so one file gives
 single tokens, counts and occurrences.
 
 Documents are range-partitioned by id, so the shards in order of their first id
-hold all tokens in id order.  A task closes a shard at ``SHARD_TOKENS``, whatever
-the sizes of partitions and documents.  Null texts are empty documents.
+hold all tokens in id order.  A task closes a shard once it has ``SHARD_TOKENS``,
+whatever the sizes of partitions and documents.  Null texts are empty documents.
 """
 
 from __future__ import annotations
@@ -22,14 +22,16 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import quote_identifier
-from strata.llm.tables import read_table
+from strata.llm.tables import kept, read_table
 from strata.sources.storage import fresh_dir
 
 SHARD_TOKENS = 2_000_000
+TOGETHER = 1000  # documents tokenized at once
 REMEMBERED = 1_000_000  # words a task keeps the tokens of
 HEADER = "<4sBQQ"  # magic, bits in an id, documents, tokens
 MAGIC = b"WMT1"
@@ -38,6 +40,7 @@ MAGIC = b"WMT1"
 def pack_shard(doc_ids: list[int], lengths: list[int], tokens: np.ndarray) -> bytes:
     """Shard file: header, document ids and lengths, then each compressed plane after its size."""
     bits = max(1, int(tokens.max(initial=0)).bit_length())
+    tokens = tokens.astype(np.uint16 if bits <= 16 else np.uint32)
     parts = [struct.pack(HEADER, MAGIC, bits, len(doc_ids), len(tokens)), np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u8").tobytes()]
     for bit in range(bits - 1, -1, -1):
         ones = (tokens >> bit) & 1 == 1
@@ -131,14 +134,27 @@ class WordTokens:
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
 
-    def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
-        split = [(text or b"").split() for text in texts]
+    def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        new = [word for word in set().union(*split) if word not in self.known]
-        found = self.tokenizer.encode_batch_fast([word.decode(errors="replace") for word in new], add_special_tokens=False)
+        new = [word for word in words if word not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.uint32) for words in split]
+        return list(map(self.known.__getitem__, words))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all texts in turn, each ended by ``end_id``, and how many each has."""
+        words = pc.ascii_split_whitespace(texts.fill_null(""))
+        numbered = words.flatten().dictionary_encode()
+        number = numbered.indices.to_numpy()
+        ids = self._ids(numbered.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts = np.cumsum(sizes) - sizes
+        held = sizes[number]
+        ends = np.cumsum(held)
+        tokens = np.frombuffer(b"".join(ids), np.uint32)[np.repeat(starts[number] - ends + held, held) + np.arange(held.sum())]
+        counted = np.concatenate([[0], ends])[words.offsets.to_numpy() - words.offsets[0].as_py()]
+        return np.insert(tokens, counted[1:], np.uint32(end_id)), np.diff(counted) + 1
 
 
 @lru_cache(maxsize=1)
@@ -156,19 +172,19 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, path: str, text:
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = word_tokens(tokenizer)
-        ids, parts, held = [], [], 0
-        shard = lambda: pa.RecordBatch.from_arrays([pa.array([pack_shard(ids, [len(p) for p in parts], np.concatenate(parts))], pa.binary())], ["shard"])
+        known, ids, lengths, parts, held = word_tokens(tokenizer), [], [], [], 0
+        shard = lambda: pa.RecordBatch.from_arrays([pa.array([pack_shard(ids, lengths, np.concatenate(parts))], pa.binary())], ["shard"])
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                for doc, tokens in zip(part.column(0).to_pylist(), known.encode(part.column(1).cast(pa.binary()).to_pylist())):
-                    ids.append(doc)
-                    parts.append(np.append(tokens, np.uint32(end_id)))
-                    held += len(parts[-1])
-                    if held >= SHARD_TOKENS:
-                        yield shard()
-                        ids, parts, held = [], [], 0
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
+                tokens, counts = known.encode(part.column(1), end_id)
+                ids += part.column(0).to_pylist()
+                lengths += counts.tolist()
+                parts.append(tokens)
+                held += len(tokens)
+                if held >= SHARD_TOKENS:
+                    yield shard()
+                    ids, lengths, parts, held = [], [], [], 0
         if ids:
             yield shard()
 
@@ -193,7 +209,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     files = spark.read.format("binaryFile").load(path).where("length > 0").select("content")
-    docs = files.mapInArrow(unpack, "doc_id long, shard long, inside long, n_tokens long, ids_crc32 long")
+    # Stored, as it is read twice.
+    docs = kept(spark, files.mapInArrow(unpack, "doc_id long, shard long, inside long, n_tokens long, ids_crc32 long"), "shard-documents")
     # One row for each shard, of millions of tokens, is little even for very large corpora.
     sizes = docs.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = F.coalesce(F.sum("size").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
