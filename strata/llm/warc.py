@@ -3,7 +3,8 @@
 Each capture is a request, a response and a metadata record.  The latter two name
 the request's record id in WARC-Concurrent-To.  A payload of at least 100 bytes that
 an earlier page has too is not stored again: a revisit record refers to that page's
-response.  A null page is an empty payload.
+response.  A null page is an empty payload.  Every row is a capture of its own, so a
+row given twice gives two; rows of one id are expected to hold the same page.
 
 Records are text, so Spark's text writer makes the archives; the blank lines that
 end a record are its line separator.  Reading parses records by their length.
@@ -12,21 +13,22 @@ end a record are its line separator.  Reading parses records by their length.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import quote_identifier
-from strata.llm.tables import read_table
+from strata.llm.tables import kept, read_table
 from strata.sources.storage import fresh_dir
 
 ARCHIVE_BYTES = 64 << 20  # of payload in each archive, about
 LEAST_BYTES = 100  # of a payload that a revisit may stand for
 
-_RECORD = """concat('WARC/1.0\\r\\nWARC-Type: {type}\\r\\nWARC-Record-ID: <urn:page:', page_id, ':{name}>\\r\\n',
+_RECORD = """concat('WARC/1.0\\r\\nWARC-Type: {type}\\r\\nWARC-Record-ID: <urn:page:', capture, ':{name}>\\r\\n',
  'WARC-Date: 1970-01-01T00:00:00Z\\r\\nWARC-Target-URI: ', address, '\\r\\n', {more}, 'Content-Type: {content}\\r\\nContent-Length: ',
  octet_length({block}), '\\r\\n\\r\\n', {block})"""
 
@@ -46,13 +48,17 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     digests = given.select("page_id", F.sha2(F.col("payload").cast("binary"), 256).alias("digest"), F.octet_length("payload").alias("bytes"))
     firsts = digests.where(f"bytes >= {LEAST_BYTES}").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeats = digests.join(firsts.where("n > 1").drop("n"), "digest").where("page_id <> first").select("page_id", "first").distinct()
-    known = given.repartition(1 + total // ARCHIVE_BYTES, "page_id").join(repeats, "page_id", "left")
+    # Both sides are dealt out alike, so that the join shuffles pages no second time.
+    archives = 1 + total // ARCHIVE_BYTES
+    known = given.repartition(archives, "page_id").join(repeats.repartition(archives, "page_id"), "page_id", "left")
+    copy = F.row_number().over(Window.partitionBy("page_id").orderBy("page_id"))
+    known = known.withColumn("capture", F.concat("page_id", F.when(copy > 1, F.concat(F.lit("."), copy)).otherwise("")))
     known = known.withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256)).withColumns({
         "request": F.expr("concat('GET ', address, ' HTTP/1.1\\r\\n\\r\\n')"),
         "header": F.expr("concat('HTTP/1.1 200 OK\\r\\nContent-Type: text/html; charset=utf-8\\r\\nContent-Length: ', octet_length(payload), '\\r\\n\\r\\n')"),
         "note": F.expr("concat('payload-bytes: ', octet_length(payload), '\\r\\n')"),
     })
-    with_request = "'WARC-Concurrent-To: <urn:page:', page_id, ':request>\\r\\n'"
+    with_request = "'WARC-Concurrent-To: <urn:page:', capture, ':request>\\r\\n'"
     digest = with_request + ", 'WARC-Payload-Digest: sha256:', digest, '\\r\\n'"
     record = lambda **parts: _RECORD.format(**parts)
     http = "application/http; msgtype="
@@ -80,8 +86,11 @@ def parse_records(archive: Iterator[bytes] | io.BufferedIOBase) -> Iterator[tupl
 
 
 def read_records(spark: SparkSession, path: str, blocks: bool = True) -> DataFrame:
-    """Every record of the archives under ``path``: its named fields and, if wanted, its block."""
-    names = ["warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri", "warc-payload-digest"]
+    """Every record of the archives under ``path``: its named fields and, if wanted, its block.
+
+    Size and SHA-256 of a response's payload are taken from the payload itself.
+    """
+    names = ["warc-type", "warc-record-id", "warc-concurrent-to", "warc-refers-to", "warc-target-uri"]
     columns = ["type", "id", "concurrent_to", "refers_to", "uri", "digest", "payload_bytes", "block"]
     types = [pa.string()] * 6 + [pa.int64(), pa.binary()]
 
@@ -93,9 +102,9 @@ def read_records(spark: SparkSession, path: str, blocks: bool = True) -> DataFra
             for content in batch.column(0):
                 rows, held = [], 0
                 for fields, block in parse_records(gzip.GzipFile(fileobj=io.BytesIO(content.as_py()))):
-                    head = block.partition(b"\r\n\r\n")[0].lower() if fields["warc-type"] in ("response", "revisit") else b""
-                    length = int(head.rpartition(b"content-length:")[2]) if b"content-length:" in head else None
-                    rows.append((*map(fields.get, names), length, block if blocks else None))
+                    payload = block.partition(b"\r\n\r\n")[2] if fields["warc-type"] == "response" else None
+                    found = (None, None) if payload is None else (hashlib.sha256(payload).hexdigest(), len(payload))
+                    rows.append((*map(fields.get, names), *found, block if blocks else None))
                     held += len(block)
                     if held > 8 << 20 or len(rows) >= 5000:
                         yield batch_of(rows)
@@ -108,23 +117,28 @@ def read_records(spark: SparkSession, path: str, blocks: bool = True) -> DataFra
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
-    """One nested row per capture: its ``request``, ``response`` (or revisit) and ``metadata`` records."""
-    part = lambda kinds, name: records.where(F.col("type").isin(kinds)).select(
-        F.coalesce("concurrent_to", "id").alias("capture"), F.struct(*[c for c in records.columns]).alias(name)
-    )
-    answered = part(["request"], "request").join(part(["response", "revisit"], "response"), "capture")
-    return answered.join(part(["metadata"], "metadata"), "capture", "left")
+    """One nested row per capture: its ``request``, ``response`` (or revisit) and ``metadata`` records.
+
+    A revisit gets size and digest of the payload from the response it refers to.
+    ``records`` is read several times, so it should be a stored table.
+    """
+    responses, revisits = records.where("type = 'response'"), records.where("type = 'revisit'").drop("digest", "payload_bytes")
+    originals = responses.select(F.col("id").alias("original"), "digest", "payload_bytes")
+    answers = responses.unionByName(revisits.join(originals, F.col("refers_to") == F.col("original"), "left").drop("original"))
+    part = lambda df, name: df.select(F.coalesce("concurrent_to", "id").alias("capture"), F.struct(*records.columns).alias(name))
+    answered = part(records.where("type = 'request'"), "request").join(part(answers, "response"), "capture")
+    return answered.join(part(records.where("type = 'metadata'"), "metadata"), "capture", "left")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to archives and read back: payload size and digest, and what each revisit refers to."""
     path = fresh_dir(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), path)
-    number = lambda column: F.split(column, ":")[2].cast("long")
-    return assemble_captures(read_records(spark, path, blocks=False)).select(
+    number = lambda column: F.split(column, "[:.]")[2].cast("long")
+    return assemble_captures(kept(spark, read_records(spark, path, blocks=False), "records")).select(
         number(F.col("response.id")).alias("page_id"),
         F.col("response.payload_bytes").alias("payload_bytes"),
-        F.substring_index("response.digest", ":", -1).alias("payload_digest"),
+        F.col("response.digest").alias("payload_digest"),
         F.col("response.type").alias("record_type"),
         number(F.col("response.refers_to")).alias("refers_to"),
     )

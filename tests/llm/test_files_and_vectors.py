@@ -1,5 +1,6 @@
 """Shards, archives, vectors and secrets on small rows made up for these tests."""
 
+import hashlib
 import os
 
 import numpy as np
@@ -60,3 +61,20 @@ def test_forest_separates_held_out_findings(spark):
     forest = secret_scan.train_forest(labelled.where("doc_id < 140"))
     held = secret_scan.score_findings(labelled.where("doc_id >= 140"), forest).collect()
     assert held and np.mean([r.is_secret == (r.label == 1) for r in held]) > 0.95
+
+
+def test_archived_pages_equal_a_plain_version(spark, scratch):
+    texts = [None, "", "short", "short", "<p>" + "ab" * 60, "é" * 60, "<p>" + "ab" * 60, "\r\n\r\n" * 40, "<p>" + "ab" * 60]
+    rows = [(20 - k, f"http://h/{k}", text, k) for k, text in enumerate(texts)]
+    rows += rows[3:6]
+    spark.createDataFrame(rows, "page_id long, url string, html string, digest int").write.parquet(f"{scratch}/pages.parquet")
+    first = {}
+    for page, _, text, _ in sorted(rows, key=lambda row: row[0]):
+        first.setdefault(text, page)
+    want = []
+    for page, _, text, _ in rows:
+        payload = (text or "").encode()
+        again = len(payload) >= 100 and first[text] != page
+        want.append((page, len(payload), hashlib.sha256(payload).hexdigest(), "revisit" if again else "response", first[text] if again else None))
+    got = [tuple(r) for r in warc.archived_pages(spark, scratch).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
