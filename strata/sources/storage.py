@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 
@@ -23,9 +26,33 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Folders named since temporary_folders began, if it is in use.
+_named: ContextVar[list[str] | None] = ContextVar("named_folders", default=None)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder for one run of ``name``."""
-    return f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/strata/{name}-{uuid.uuid4().hex[:12]}"
+    if _named.get() is not None:
+        _named.get().append(path)
+    return path
+
+
+@contextmanager
+def temporary_folders(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that fresh_dir names inside the block at its end.
+
+    For jobs with large intermediate tables.  Results must have been written to a
+    folder named before the block.
+    """
+    before = _named.set([])
+    try:
+        yield
+    finally:
+        named = _named.get()
+        _named.reset(before)
+        for path in named:
+            delete_path(spark, path)
 
 
 def file_system(spark: SparkSession, path: str):
