@@ -36,7 +36,7 @@ def line_keys(texts: pa.Array) -> pa.Array:
 
 
 def drop_shared_lines(
-    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text: str = "text", doc_id: str = "doc_id", copies_count_once: bool = False
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, text: str = "text", doc_id: str = "doc_id", groups: DataFrame | None = None
 ) -> DataFrame:
     """``docs`` without the lines whose key at least ``min_documents`` different documents hold.
 
@@ -46,8 +46,9 @@ def drop_shared_lines(
     one document count once and are all treated alike.  Rows without an id lose
     shared lines too, but do not count as documents.
 
-    With ``copies_count_once``, documents of the same text count as one, so that
-    a text in many copies keeps its lines and a later step can keep one copy.
+    With ``groups`` (``doc_id`` and ``component_id``, one row per id), documents
+    of one group count as one.  Near copies of a text then keep the lines that
+    only they share, so that a later step can keep one of them whole.
     """
     lines = F.split(F.coalesce(F.col("_text"), F.lit("")), "\n")
     others = [c for c in docs.columns if c not in (text, "n_lines", "n_dropped")]
@@ -59,8 +60,13 @@ def drop_shared_lines(
     )
     placed = whole.select("_id", "_version", F.posexplode(line_keys("_text")).alias("_at", "_key")).where("_key is not null")
     placed = kept(docs.sparkSession, placed, "line-keys")
-    holder = F.when(F.col("_id").isNotNull(), F.col("_version")) if copies_count_once else F.col("_id")
-    shared = placed.groupBy("_key").agg(F.count_distinct(holder).alias("_docs")).where(F.col("_docs") >= min_documents)
+    holders = placed.select("_id", "_key")
+    if groups is not None:
+        named = groups.select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_group"))
+        holders = holders.join(named, F.col("_id") == F.col("_member"), "left").select(F.coalesce("_group", "_id").alias("_id"), "_key")
+    shared = holders.groupBy("_key").agg(F.count_distinct("_id").alias("_docs")).where(F.col("_docs") >= min_documents)
+    # Stored first: Spark then sees the lines of a very common key and splits them over tasks.
+    shared = kept(docs.sparkSession, shared, "shared-lines")
     lost = placed.join(shared.select("_key"), "_key").groupBy("_id", "_version").agg(F.collect_set("_at").alias("_lost"))
     lost = lost.select(F.col("_id").alias("_lost_id"), F.col("_version").alias("_lost_version"), "_lost")
     same = F.col("_id").eqNullSafe(F.col("_lost_id")) & (F.col("_version") == F.col("_lost_version"))

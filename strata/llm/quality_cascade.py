@@ -89,8 +89,8 @@ def order_by_yield(
     total = docs.count()
     if not total:
         return dict(rules)
-    texts = docs.select(quote_identifier(text)).sample(fraction=min(1.0, sample_rows / total), seed=7)
-    sample = with_parts(kept(spark, texts, "rule-sample"), text)
+    texts = docs.select(F.col(quote_identifier(text)).alias("text")).sample(fraction=min(1.0, sample_rows / total), seed=7)
+    sample = with_parts(kept(spark, texts, "rule-sample"))
     rate = {}
     for name, rule in rules.items():
         count = sample.select(F.count(F.when(F.expr(rule.format(**MEASURES)), 1)))
@@ -100,23 +100,29 @@ def order_by_yield(
     return dict(sorted(rules.items(), key=lambda rule: -rate[rule[0]]))
 
 
-def apply_cascade(docs: DataFrame, rules: Mapping[str, str], text: str = "text") -> DataFrame:
+def apply_cascade(docs: DataFrame, rules: Mapping[str, str], text: str = "text", measured: bool = False) -> DataFrame:
     """Add ``rejected_by``: the first rule, in the given order, that rejects the document, or null.
 
-    Measures that ``docs`` already has as columns are read from there; others are
-    computed only for documents that reach a rule which needs them.
+    Measures are computed only for documents that reach a rule which needs them.
+    With ``measured``, they and the text's parts are read from columns of their names.
     """
-    known = {name: name if name in docs.columns else f"({sql})" for name, sql in MEASURES.items()}
+    known = {name: name if measured else f"({sql})" for name, sql in MEASURES.items()}
     cases = " ".join(f"when {rule.format(**known)} then '{name}'" for name, rule in rules.items())
-    columns = [quote_identifier(c) for c in docs.columns if c not in PARTS]
-    parts = docs if set(PARTS) <= set(docs.columns) else with_parts(docs, text)
-    return parts.select(*columns, F.expr(f"case {cases} end").alias("rejected_by"))
+    verdict = F.expr(f"case {cases} end").alias("rejected_by")
+    if measured:
+        return docs.select("*", verdict)
+    # Inside a struct, no column of the documents can be taken for a part.
+    row = F.struct(*[quote_identifier(c) for c in docs.columns if c != "rejected_by"]).alias("row")
+    judged = with_parts(docs.select(row, F.col(quote_identifier(text)).alias("text"))).select("row", verdict)
+    return judged.select("row.*", "rejected_by")
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents that pass every rule, with their columns unchanged."""
-    judged = apply_cascade(docs, order_by_yield(spark, docs, text=text), text)
-    return judged.where("rejected_by is null").drop("rejected_by")
+    rows = docs.select(F.struct(*map(quote_identifier, docs.columns)).alias("row"), F.col(quote_identifier(text)).alias("text"))
+    judged = apply_cascade(rows, order_by_yield(spark, docs, text=text))
+    # A filter would be moved below the text's parts and split each text again for every use.
+    return judged.select(F.inline(F.when(F.col("rejected_by").isNull(), F.array("row"))))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +136,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     rules = order_by_yield(spark, docs)
     measured = with_parts(docs).select("doc_id", *PARTS, *[F.expr(sql).alias(name) for name, sql in MEASURES.items()])
     failed = "n_words < 50 or 100 * n_repeat_words > 50 * n_words"
-    return apply_cascade(measured, rules).select(
+    return apply_cascade(measured, rules, measured=True).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.expr(failed).alias("base_failed"), F.expr(f"not ({failed}) and rejected_by is null").alias("kept"), "rejected_by",
     )

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -33,12 +34,14 @@ def test_repeated_words_and_counts(spark):
 
 
 def test_cascade_order_does_not_change_the_verdict(spark):
-    docs = frame(spark, [*TEXTS, " ".join(f"w{k}" for k in range(60)), "# $ " * 60]).drop("n_words")
+    docs = frame(spark, [*TEXTS, " ".join(f"w{k}" for k in range(60)), "# $ " * 60]).withColumn("_text", F.lit("x"))
     rules = quality_cascade.PROSE_RULES
     one = quality_cascade.apply_cascade(docs, rules).where("rejected_by is null").select("doc_id").collect()
     two = quality_cascade.apply_cascade(docs, dict(reversed(rules.items()))).where("rejected_by is null").select("doc_id").collect()
     assert one == two and [r.doc_id for r in one] == [9]
     assert quality_cascade.keep_prose(spark, docs.limit(0)).count() == 0
+    kept = quality_cascade.keep_prose(spark, docs)
+    assert kept.columns == docs.columns and [(r.doc_id, r.n_words, r._text) for r in kept.collect()] == [(9, 7, "x")]
 
 
 def test_shared_lines_go_and_others_stay(spark):
@@ -56,6 +59,29 @@ def test_one_of_many_copies_reaches_the_end_of_line_and_document_dedup(spark):
     assert left == {0: texts[0]} | {12 + k: f"Text {k} has {k * k} words." for k in range(10)}
 
 
+def test_all_stages_keep_one_whole_text_of_each_group(spark, scratch):
+    names = [f"n{k}" for k in range(2000)]
+    pick = np.random.default_rng(8)
+    prose = lambda: "\n".join(" ".join(pick.choice(names, 9)) for _ in range(8))
+    story, notice = prose(), "All rights reserved by the publisher."
+    texts = [f"{story}\nPrinted as number {k}." for k in range(12)] + [f"{prose()}\n{notice}" for _ in range(12)] + ["too short", None, ""]
+    docs = frame(spark, texts).withColumns({"_id": F.lit(3), "_copy": F.lit(4)})
+    docs.unionByName(docs.where("doc_id in (0, 13)")).write.parquet(f"{scratch}/documents.parquet")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    rows = corpus_pipeline.run(spark, scratch).collect()
+    got = {byte_bpe.vocabulary(path).decode(np.array(r.token_ids)).decode() for r in rows}
+    assert got <= {texts[0]} | {t.removesuffix("\n" + notice) for t in texts[12:24]} and texts[0] in got
+    assert all((r.n_words, r._id, r._copy) == (7, 3, 4) for r in rows) and max(Counter(r.doc_id for r in rows).values()) <= 2
+
+
+def test_repeated_rows_are_mixed_as_often_as_the_mix_says(spark):
+    docs = frame(spark, ["a b c d", "e f g h i"] * 4)
+    docs = docs.unionByName(docs.where("doc_id = 1"))
+    want = source_mixing.mix_sources(docs).groupBy("doc_id").agg(F.sum("copies").alias("n")).where("n > 0").collect()
+    got = corpus_pipeline.mix_to_weights(spark, docs, "").groupBy("doc_id").count().collect()
+    assert sorted(map(tuple, want)) == sorted(map(tuple, got))
+
+
 @pytest.mark.parametrize("words,percent", [(4, 85), (5, 80)])
 def test_components_equal_brute_force(spark, words, percent):
     rng = np.random.default_rng(3)
