@@ -37,7 +37,7 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     """Write three records for each page to compressed archives under ``path``; other columns are ignored.
 
     Rows without an id are left out.  Only ids and digests are grouped; pages are
-    shuffled once, evenly by id, into archives of bounded size.
+    shuffled once, by ranges of ids, into archives of bounded size.
     """
     given = pages.select(
         F.col(quote_identifier(page_id)).cast("long").alias("page_id"),
@@ -48,10 +48,12 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     digests = given.select("page_id", F.sha2(F.col("payload").cast("binary"), 256).alias("digest"), F.octet_length("payload").alias("bytes"))
     firsts = digests.where(f"bytes >= {LEAST_BYTES}").groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
     repeats = digests.join(firsts.where("n > 1").drop("n"), "digest").where("page_id <> first").select("page_id", "first").distinct()
-    # Both sides are dealt out alike, so that the join shuffles pages no second time.
-    archives = 1 + total // ARCHIVE_BYTES
-    known = given.repartition(archives, "page_id").join(repeats.repartition(archives, "page_id"), "page_id", "left")
-    copy = F.row_number().over(Window.partitionBy("page_id").orderBy("page_id"))
+    # Pages and what they repeat are shuffled together, once, and near their neighbours, which are often alike and compress well.
+    marks = kept(pages.sparkSession, repeats, "repeated-pages").selectExpr("page_id", "cast(null as string) as address", "cast(null as string) as payload", "first")
+    rows = given.withColumn("first", F.lit(None).cast("long")).unionByName(marks).repartitionByRange(1 + total // ARCHIVE_BYTES, "page_id")
+    one_page = Window.partitionBy("page_id")
+    known = rows.withColumn("first", F.max("first").over(one_page)).where("payload is not null")
+    copy = F.row_number().over(one_page.orderBy("page_id"))
     known = known.withColumn("capture", F.concat("page_id", F.when(copy > 1, F.concat(F.lit("."), copy)).otherwise("")))
     known = known.withColumn("digest", F.sha2(F.col("payload").cast("binary"), 256)).withColumns({
         "request": F.expr("concat('GET ', address, ' HTTP/1.1\\r\\n\\r\\n')"),
