@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import quote_identifier
+from strata.sources.storage import fresh_dir
 
 TRAINING_ROWS = 20_000  # labelled findings a forest is trained on, about
 
@@ -89,7 +90,11 @@ def train_forest(findings: DataFrame, rows: int = TRAINING_ROWS) -> RandomForest
     total = findings.count()
     sample = findings.sample(fraction=min(1.0, rows / max(1, total)), seed=7)
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, seed=7)
-    return forest.fit(sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
+    model = forest.fit(sample.select(array_to_vector("features").alias("features"), F.col("label").cast("double").alias("label")))
+    # A fitted model holds on to its session, which can't be sent to tasks; a stored one doesn't.
+    path = fresh_dir(findings.sparkSession, "forest")
+    model.save(path)
+    return RandomForestClassificationModel.load(path)
 
 
 def score_findings(findings: DataFrame, forest: RandomForestClassificationModel) -> DataFrame:

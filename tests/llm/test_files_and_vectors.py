@@ -4,6 +4,8 @@ import hashlib
 import os
 
 import numpy as np
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from strata.llm import cap_filters, secret_scan, token_shards, warc
 
@@ -51,6 +53,8 @@ def test_vector_links_equal_brute_force(spark):
 
 
 def test_forest_separates_held_out_findings(spark):
+    observed = Observation()  # from then on, the session can't be sent to tasks
+    spark.range(3).observe(observed, F.count("id").alias("rows")).collect()
     rng = np.random.default_rng(4)
     hexes = lambda n: "".join(rng.choice(list("0123456789abcdef"), n))
     # Made-up values: none of these tokens or addresses is real.
