@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# Between a character that is not a capital and a capital.
-NEW_WORD = re.compile("(?<=[^A-Z])(?=[A-Z])")
-
-
 def space_trim(c: Column) -> Column:
     """Remove ASCII spaces (U+0020) at both ends; tabs and other white space stay."""
     return F.trim(c)
@@ -30,7 +24,8 @@ def snake_case(name: str) -> str:
     Digits and runs of capitals are not split: CustomerID -> customer_id,
     HTTPServer -> httpserver, Order_Date -> order__date.
     """
-    return NEW_WORD.sub("_", name).lower().lstrip("_")
+    starts = (c.isupper() and not before.isupper() for before, c in zip("A" + name, name))
+    return "".join("_" + c if start else c for start, c in zip(starts, name)).lower().lstrip("_")
 
 
 def snake_case_names(names: list[str]) -> list[str]:

@@ -27,7 +27,7 @@ SILVER_SOURCES = tuple(("SalesLT", t) for t in SALES_TABLES) + (("dbo", "ErrorLo
 def extract_name(schema: str, table: str) -> str | None:
     """File stem of a source table in an extract folder, or None for other schemas."""
     prefix = SCHEMA_FILE_PREFIX.get(schema)
-    if prefix is None or " " in table:
+    if prefix is None:
         return None
     name = snake_case(table)
     return name if name.startswith(prefix) else prefix + name

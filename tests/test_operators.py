@@ -28,6 +28,7 @@ T1, T2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1)
         ("HTTPServer", "httpserver"),
         ("Order_Date", "order__date"),
         ("Order Date", "order _date"),
+        ("GrößeÄndern", "größe_ändern"),
     ],
 )
 def test_snake_case(name, expected):
