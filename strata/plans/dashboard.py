@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import summaries
+from strata.operators import cube, summaries
 from strata.plans.gold import star_tables
-from strata.plans.runs import run_time
+from strata.plans.runs import run_time, write_and_read
 from strata.plans.silver import silver_frames
+from strata.sources.files import table_path
+from strata.sources.storage import fresh_dir
 
 # Filters of the dashboard's default slices.
 SLICE_TITLES = ("Ms.",)
@@ -64,6 +66,18 @@ def slice_sales_by_gender(spark: SparkSession, raw_root: str) -> DataFrame:
     return summaries.slice_sales_by_gender(_star(spark, raw_root)["fact_sales"], profiles, SLICE_GENDERS)
 
 
+def dashboard_cube(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sales figures for every choice of customer title, gender and product category, written as Gold.
+
+    The dashboard then looks up one row per choice instead of scanning all sales.
+    """
+    s = _star(spark, raw_root)
+    profiles = spark.read.parquet(f"{raw_root.rstrip('/')}/customer_profiles.parquet")
+    customers = silver_frames(spark, raw_root)["Customer"]
+    figures = cube.dashboard_cube(s["fact_sales"], customers, profiles, s["dim_product"])
+    return write_and_read(spark, figures, table_path(fresh_dir(spark, "gold-dashboard_cube"), "SalesLT", "dashboard_cube"))
+
+
 def sales_overview_kpis(spark: SparkSession, raw_root: str) -> DataFrame:
     """One-row overview: total net sales and product, customer and category counts."""
     s = _star(spark, raw_root)

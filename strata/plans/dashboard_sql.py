@@ -105,3 +105,22 @@ FROM fact_sales f JOIN dim_product p ON f.product_id = p.product_id
 WHERE p.list_price IS NOT NULL
 GROUP BY ALL
 """
+
+DASHBOARD_CUBE_SQL = "WITH " + STAR_CTES + """,
+genders AS (
+  SELECT CustomerID, trim(arg_max(struct_pack(g := Gender), ModifiedDate).g, ' ') AS gender
+  FROM customer_profiles GROUP BY CustomerID
+),
+sold AS (
+  SELECT f.*, c.title, g.gender, p.product_category
+  FROM fact_sales f LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
+  LEFT JOIN genders g ON f.customer_id = g.CustomerID LEFT JOIN dim_product p ON f.product_id = p.product_id
+)
+SELECT title, gender, product_category, grouping(title) = 1 AS all_titles, grouping(gender) = 1 AS all_genders,
+       grouping(product_category) = 1 AS all_categories,
+       CAST(round(sum(net_sales_amount), 2) AS DECIMAL(38,2)) AS net_sales,
+       CAST(count(DISTINCT sales_order_id) AS BIGINT) AS order_count,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS customer_count,
+       CAST(count(DISTINCT product_id) AS BIGINT) AS product_count
+FROM sold GROUP BY CUBE (title, gender, product_category)
+"""

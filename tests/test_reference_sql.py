@@ -44,6 +44,7 @@ CASES = {
     "category_breakdown": (dashboard.category_breakdown, dashboard_sql.CATEGORY_BREAKDOWN_SQL, ()),
     "sales_by_category_month": (dashboard.sales_by_category_month, dashboard_sql.SALES_BY_CATEGORY_MONTH_SQL, ()),
     "slice_sales": (dashboard.slice_sales, dashboard_sql.SLICE_SALES_SQL, ("gold_processed_at",)),
+    "dashboard_cube": (dashboard.dashboard_cube, dashboard_sql.DASHBOARD_CUBE_SQL, ()),
     "sales_overview_kpis": (dashboard.sales_overview_kpis, dashboard_sql.SALES_OVERVIEW_KPIS_SQL, ()),
     "product_price_drift": (dashboard.product_price_drift, dashboard_sql.PRODUCT_PRICE_DRIFT_SQL, ()),
     "customer_cohorts": (dashboard.customer_cohorts, dashboard_sql.CUSTOMER_COHORTS_SQL, ()),
