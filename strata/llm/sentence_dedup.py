@@ -7,9 +7,11 @@ that any later one covers are removed.  What remains of a text is unchanged.
 Short spans recur by chance.  Where the sentences hold under ``LEAST_WORDS`` words, as
 in menus, tables and verse, a span takes in further ones until it has that many.
 
-Sentences end at . ! ? or a line break.  Long ones also end after a word whose hash
-says so, so that a passage falls into the same parts wherever it stands and cuts at
-its edges cost little.
+Sentences end at . ! ? or a line break.  Long ones are also divided after words whose
+hash says so, so that a passage falls into the same parts wherever it stands and cuts
+at its edges cost little.  Such parts are no sentences of their own: a span that holds
+fewer than ``SPAN`` sentence ends must have ``UNPUNCTUATED_WORDS`` words.  A single
+sentence that many documents share, such as a licence line, therefore stays.
 """
 
 from __future__ import annotations
@@ -29,42 +31,54 @@ from strata.llm.tables import kept, read_table
 
 SPAN = 3
 LEAST_WORDS = 12
-LONG = 4  # words from which a sentence may end early
+UNPUNCTUATED_WORDS = 25
+LONG = 4  # words from which a sentence may be divided
 
 _WORDS = re.compile(rb"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
 
 
-def sentences(text: bytes) -> tuple[list[bytes], list[int]]:
-    """Sentences with the white space after them, and their numbers of words.  Joined, they are the text."""
-    parts, sizes, start, words = [], [], 0, 0
+def sentences(text: bytes) -> tuple[list[bytes], list[int], list[bool]]:
+    """Parts with the white space after them, their numbers of words, and whether a sentence ends there.
+
+    Joined, the parts are the text.
+    """
+    parts, sizes, ended, start, words = [], [], [], 0, 0
     end = len(text) - len(text.lstrip())
     for piece, word in zip(_WORDS.findall(text), text.split()):
         words += 1
         end += len(piece)
-        if word[-1] in b".!?" or b"\n" in piece or words >= LONG and not zlib.crc32(word) & 3:
+        last = word[-1] in b".!?" or b"\n" in piece
+        if last or words >= LONG and not zlib.crc32(word) & 3:
             parts.append(text[start:end])
             sizes.append(words)
+            ended.append(last)
             start, words = end, 0
     if start < len(text):
         parts.append(text[start:])
         sizes.append(words)
-    return parts, sizes
+        ended.append(True)
+    return parts, sizes, ended
 
 
-def span_ends(sizes: list[int]) -> list[int]:
-    """For each sentence that a span starts at, the index after its last one.
+def span_ends(sizes: list[int], ended: list[bool]) -> list[int]:
+    """For each part that a span starts at, the index after its last one.
 
-    Sentences near the end of a text, with too little after them, start none.
+    Parts near the end of a text, with too little after them, start none.
     """
-    ends, end, words = [], 0, 0
+    def short() -> bool:
+        return end < start + SPAN or words < (LEAST_WORDS if whole >= SPAN else UNPUNCTUATED_WORDS)
+
+    ends, end, words, whole = [], 0, 0, 0
     for start, size in enumerate(sizes):
-        while end < len(sizes) and (end < start + SPAN or words < LEAST_WORDS):
+        while end < len(sizes) and short():
             words += sizes[end]
+            whole += ended[end]
             end += 1
-        if end < start + SPAN or words < LEAST_WORDS:
+        if short():
             break
         ends.append(end)
         words -= size
+        whole -= ended[start]
     return ends
 
 
@@ -73,9 +87,9 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for start in range(0, batch.num_rows, 1000):
             part, spans = batch.slice(start, 1000), []
             for text in part.column(1).cast(pa.binary()).to_pylist():
-                parts, sizes = sentences(text or b"")
+                parts, sizes, ended = sentences(text or b"")
                 keys = [b" ".join(p.split()) for p in parts]
-                spans.append([xxhash.xxh3_64_intdigest(b"\n".join(keys[k:end])) - (1 << 63) for k, end in enumerate(span_ends(sizes))])
+                spans.append([xxhash.xxh3_64_intdigest(b"\n".join(keys[k:end])) - (1 << 63) for k, end in enumerate(span_ends(sizes, ended))])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(spans, pa.list_(pa.int64()))], ["id", "spans"])
 
 
@@ -83,8 +97,8 @@ def _hash_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     rows = []
     for text, starts in zip(texts.cast(pa.binary()).to_pylist(), repeated.to_pylist()):
-        parts, sizes = sentences(text or b"")
-        ends = span_ends(sizes) if starts else []
+        parts, sizes, ended = sentences(text or b"")
+        ends = span_ends(sizes, ended) if starts else []
         # Starts found in another row of the same id may lie beyond this text.
         gone = {k for start in starts or () if start < len(ends) for k in range(start, ends[start])}
         left = text if text is None or not gone else b"".join(p for k, p in enumerate(parts) if k not in gone)

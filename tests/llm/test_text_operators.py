@@ -149,6 +149,39 @@ def test_later_copies_of_a_passage_go(spark):
     assert hashlib.sha256(b"".join(sentence_dedup.sentences(passage.encode())[0])).digest() == hashlib.sha256(passage.encode()).digest()
 
 
+def test_a_single_shared_sentence_stays(spark):
+    licence = "This work may be shared and changed freely as long as its authors are named beside every copy. "
+    texts = [f"{a} opens the {b} every morning. {licence}{b} closes late." for a, b in (("Ada", "mill"), ("Ben", "shop"), ("Cleo", "dock"))]
+    assert {r.doc_id: r.text for r in sentence_dedup.drop_repeated_passages(frame(spark, texts)).collect()} == dict(enumerate(texts))
+
+
+def test_long_passages_without_sentence_ends_go(spark):
+    passage = " ".join(f"word{k * k}" for k in range(60)) + " "
+    texts = [f"{a} {passage}{b}" for a, b in (("first here", "and more"), ("then another text", "ends so"))]
+    got = {r.doc_id: r.text for r in sentence_dedup.drop_repeated_passages(frame(spark, texts)).collect()}
+    assert got[0] == texts[0] and len(got[1].split()) < 30 and got[1].startswith("then another text")
+
+
+def test_repeated_spans_equal_a_search_of_all_texts(spark):
+    words = ["oak", "elm", "ash.", "fir", "yew!", "bay", "fig\n", "sloe"]
+    texts = [" ".join(words[(k * k * n + k // 3) % 8] for k in range(90)) for n in (1, 2, 3, 5, 1)]
+    seen, expected = set(), []
+    for text in texts:
+        parts, sizes, ended = sentence_dedup.sentences(text.encode())
+        gone = set()
+        for start in range(len(parts)):
+            for end in range(start + sentence_dedup.SPAN, len(parts) + 1):
+                least = sentence_dedup.LEAST_WORDS if sum(ended[start:end]) >= sentence_dedup.SPAN else sentence_dedup.UNPUNCTUATED_WORDS
+                if sum(sizes[start:end]) >= least:
+                    span = tuple(b" ".join(p.split()) for p in parts[start:end])
+                    gone |= set(range(start, end)) if span in seen else set()
+                    seen.add(span)
+                    break
+        expected.append(b"".join(p for k, p in enumerate(parts) if k not in gone).decode())
+    got = {r.doc_id: r.text for r in sentence_dedup.drop_repeated_passages(frame(spark, texts)).collect()}
+    assert got == dict(enumerate(expected)) and expected[0] != texts[0] and expected[4] == ""
+
+
 def test_later_copies_of_short_lines_go(spark):
     menu = "".join(f"Dish {k} {k * 3}\n" for k in range(20))
     texts = ["Monday at noon\n" + menu, "Our second house has this for its guests.\n" + menu + "Closed on Sundays.", "Dish 4 12\nDish 5 15\n"]
