@@ -119,6 +119,8 @@ def drop_repeated_passages(docs: DataFrame, text: str = "text", doc_id: str = "d
     spans = kept(docs.sparkSession, hashed, "sentence-spans")
     # Counting combines in each task first, so a passage in very many documents stays small.
     firsts = spans.groupBy("span").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join shuffles both sides anew and Spark can split the rows of such a passage over tasks.
+    firsts = kept(docs.sparkSession, firsts.drop("n"), "repeated-spans")
     later = spans.join(firsts, "span").where(F.struct("id", "at") != F.col("first"))
     repeated = later.groupBy(F.col("id").alias("_id")).agg(F.collect_set("at").alias("_repeated"))
     others = [quote_identifier(c) for c in docs.columns if c not in (text, "n_sentences", "n_removed")]
