@@ -77,6 +77,13 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     )
 
 
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names and bytes of the data files that lie directly in ``path``, without hidden ones."""
+    fs, hpath = file_system(spark, path)
+    files = {s.getPath().getName(): s.getLen() for s in fs.listStatus(hpath) if s.isFile()}
+    return {name: size for name, size in files.items() if name[0] not in "_."}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
