@@ -35,16 +35,18 @@ REPORT_SCHEMA = "schema_name string, table_name string, rows_copied bigint"
 
 
 def new_rows(source: DataFrame, copied: DataFrame, time_column: str, reached: str | None) -> DataFrame:
-    """Rows of ``source`` that are not in ``copied``, which holds all rows before the time ``reached``.
+    """Rows of ``source`` that are not in ``copied``, which holds all rows before the time ``reached`` and none after it.
 
     Rows of exactly that time and rows without a time may be new or known, so these
-    few are compared whole, repeats included.  Older rows are not read.
+    few are compared whole, repeats included.  Later rows are all new and pass without
+    a shuffle.  Older rows are not read.
     """
     if reached is None:
         return source.exceptAll(copied)
     time = F.col(quote_identifier(time_column))
-    recent = time.isNull() | (time >= F.lit(reached).cast(source.schema[time_column].dataType))
-    return source.where(recent).exceptAll(copied.where(recent))
+    last = F.lit(reached).cast(source.schema[time_column].dataType)
+    unclear = time.isNull() | (time == last)
+    return source.where(time > last).unionAll(source.where(unclear).exceptAll(copied.where(unclear)))
 
 
 def add_distinct_rows(spark: SparkSession, batch: DataFrame, path: str, spec: TableSpec, at: datetime) -> None:

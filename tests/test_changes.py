@@ -70,3 +70,11 @@ def test_rows_of_the_last_time_and_without_a_time_are_compared_whole(spark):
     found = sorted(r.id for r in changes.new_rows(rows, copied, "at", "5").collect())
     assert found == [2, 3, 5]
     assert sorted(r.id for r in changes.new_rows(rows, copied, "at", None).collect()) == found
+
+
+def test_later_rows_are_not_compared(spark):
+    rows = spark.sql("SELECT * FROM VALUES (1, 1), (2, 5), (5, 7), (5, 7) AS t(id, at)")
+    found = changes.new_rows(rows, rows.limit(0), "at", "5")
+    assert sorted(r.id for r in found.collect()) == [2, 5, 5]
+    # Only the comparison of rows of the last time is grouped, not the rows after it.
+    assert found._jdf.queryExecution().optimizedPlan().toString().startswith("Union")

@@ -33,6 +33,18 @@ def test_new_orders_rewrite_only_the_newest_ranges(spark, scratch):
     assert silver_rows(spark, path) == silver_rows(spark, f"{scratch}/whole")
 
 
+def test_versions_of_a_merge_are_shuffled_once(spark, monkeypatch):
+    rows = merge.prepared(silver.raw_frames(spark, FULL)["SalesOrderDetail"], LINES, run_time(), 1000)
+    once = merge.latest_by_range(rows, LINES, repeats=False)
+    assert once._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    # Tables with very many versions of a key take another way to the same rows.
+    assert canonical(once.collect()) == canonical(merge.latest_by_range(rows, LINES, repeats=True).collect())
+    buckets, repeats = merge.buckets_and_repeats(rows, LINES)
+    assert buckets == sorted(r[0] for r in rows.select(merge.BUCKET).distinct().collect()) and not repeats
+    monkeypatch.setattr(merge, "MANY_VERSIONS", 100)
+    assert merge.buckets_and_repeats(rows.unionAll(rows.limit(1).crossJoin(spark.range(5000)).drop("id")), LINES)[1]
+
+
 def test_sync_carries_deletions_and_returning_older_versions(spark, scratch):
     lines = silver.raw_frames(spark, FULL)["SalesOrderDetail"]
     newest = lines.agg(F.max("ModifiedDate")).first()[0]
