@@ -34,6 +34,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,9 +46,11 @@ from strata.llm.tables import kept, read_table
 PART_SHINGLES = 5  # expected in each part of a larger set
 PARTS = 64  # looked at in each ring
 SMALL_SET = PARTS * PART_SHINGLES  # shingles; up to here sets meet by single shingles, as they would have fewer parts
-# At most SAMPLE_DOCUMENTS / COMMON_DOCUMENTS sets' worth of shingles are common.
-SAMPLE_DOCUMENTS = 10_000
+# Shingles are counted in SLOTS counters.  Those of a slot are common from COMMON_DOCUMENTS sets on, and one set in COMMON_SHARE.
+SLOTS = 1 << 20
+BLOCK = 1024  # counters that are added up together
 COMMON_DOCUMENTS = 10
+COMMON_SHARE = 1000
 PIVOT_GROWTH = 64
 ID_HASHES = 1 << 20
 SKETCH = 8  # 64-bit words
@@ -55,16 +58,6 @@ SKETCH = 8  # 64-bit words
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a fixed number."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 500_000:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers."""
     x = (x ^ (x >> np.uint64(31))) * _ODD[0]
@@ -72,20 +65,44 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def shingle_set(text: bytes | None, words: int, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of ``words`` words, A-Z lower-cased.
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of strings, each from its bytes and their places."""
+    words = words.cast(pa.large_binary())
+    ends = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+    sizes, data = np.diff(ends), np.frombuffer(words.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
+    place = np.arange(len(data)) - np.repeat(ends[:-1] - ends[0], sizes)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed((place * 256 + data + 1).astype(np.uint64) * _ODD[1]))])
+    return _mixed(np.diff(sums[ends - ends[0]]) + sizes.astype(np.uint64) * _ODD[2])
+
 
-    A text of fewer words has one shingle, the whole; one without words has none.
+def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
+    """For each text, sorted hashes of the distinct shingles of ``words`` words, A-Z lower-cased.
+
+    A text of fewer words has one shingle, the whole; one without words, or null, has none.
     """
-    found = (text or b"").lower().split()
-    h = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
-    if not len(h):
+    found = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    flat = found.flatten()
+    # White space at the ends of a text gives empty words.
+    real = pc.greater(pc.binary_length(flat), 0)
+    ends = np.concatenate([[0], np.cumsum(real.to_numpy(zero_copy_only=False))])[found.offsets.to_numpy() - found.offsets[0].as_py()]
+    h = word_hashes(flat.filter(real))
+    # Shingles of all texts at once; those that reach into the next text are left out below.
+    whole = _combined(h, words) if len(h) >= words else h
+    sets = []
+    for start, end in zip(ends.tolist(), ends[1:].tolist()):
+        own = np.sort(whole[start : end - words + 1] if end - start >= words else _combined(h[start:end], end - start))
+        sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
+    return sets
+
+
+def _combined(h: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each ``size`` adjacent words."""
+    if not size:
         return h
-    size = min(words, len(h))
     total = np.full(len(h) - size + 1, size, np.uint64)
     for k in range(size):
         total = _mixed(total * _ODD[2] + h[k : len(h) - size + 1 + k])
-    return np.unique(total)
+    return total
 
 
 def rings(percent: int, largest: int) -> np.ndarray:
@@ -147,40 +164,67 @@ def _parts(shingles: np.ndarray, parts: int, salt: int) -> np.ndarray:
     return _mixed(_mixed(whole + part[starts]) ^ np.uint64(salt << 48))
 
 
-def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
-    """Sorted shingles found in at least ``COMMON_DOCUMENTS`` of about ``SAMPLE_DOCUMENTS`` sampled documents.
+def slots(shingles: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (_mixed(shingles ^ _ODD[2]) % np.uint64(SLOTS)).astype(np.int64)
 
-    They only decide under which shingles documents meet.  Whatever the sample
-    holds, the links found are the same.
-    """
-    total = texts.count()
-    sample = texts.sample(fraction=min(1.0, SAMPLE_DOCUMENTS / max(1, total)), seed=7)
-    found = sample.mapInArrow(_shingle_lists(words), "shingle array<long>").select(F.explode("shingle").alias("shingle"))
-    rows = found.groupBy("shingle").count().where(F.col("count") >= COMMON_DOCUMENTS).select("shingle").toArrow()
-    return np.sort(rows.column(0).to_numpy().view(np.uint64))
 
+def common_slots(texts: DataFrame, words: int) -> np.ndarray:
+    """For each counter, whether its shingles are found in many of all documents.
 
-def _shingle_lists(words: int):
-    def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+    Every task counts in a table of fixed size, and the tables are added up, so the
+    cost beyond reading the texts doesn't grow with the number of shingles.  Where
+    long documents fill all counters, only those far above the mean are common.
+    """
+    counted = texts.mapInArrow(_slot_counts(words), "block int, documents long, counts binary").repartition("block")
+    found = counted.mapInArrow(_added, "block int, documents long, counts binary").toArrow()
+    totals = np.zeros((SLOTS // BLOCK, BLOCK), np.int64)
+    for block, counts in zip(found.column("block").to_pylist(), found.column("counts").to_pylist()):
+        totals[block] = np.frombuffer(counts, np.int64)
+    documents = max(found.column("documents").to_pylist(), default=0)
+    return totals.ravel() >= max(COMMON_DOCUMENTS, documents / COMMON_SHARE, 4 * totals.mean())
+
+
+def _slot_counts(words: int):
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, documents = np.zeros(SLOTS, np.int64), 0
         for batch in batches:
-            found = [shingle_set(text, words, hashes).view(np.int64) for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["shingle"])
+            for start in range(0, batch.num_rows, 500):
+                sets = shingle_sets(batch.column(1).slice(start, 500), words)
+                totals += np.bincount(slots(np.concatenate(sets)), minlength=SLOTS)
+                documents += len(sets)
+        if documents:
+            yield _blocks({block: part for block, part in enumerate(totals.reshape(-1, BLOCK))}, documents)
+
+    return counts
+
 
-    return lists
+def _blocks(totals: dict[int, np.ndarray], documents: int) -> pa.RecordBatch:
+    columns = [pa.array(list(totals), pa.int32()), pa.array([documents] * len(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, ["block", "documents", "counts"])
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's counts, added up; every block has a row from each task that counted."""
+    totals, documents = {}, {}
+    for batch in batches:
+        for block, read, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.int64)
+            documents[block] = documents.get(block, 0) + read
+    if totals:
+        yield _blocks(totals, max(documents.values()))
 
 
-def _features(words: int, percent: int, common: np.ndarray):
+def _features(words: int, percent: int, is_common: np.ndarray):
     schema = pa.schema([("id", pa.int64()), ("size", pa.int64()), ("print", pa.binary()), ("points", pa.list_(pa.int64())), ("sketch", pa.list_(pa.int64()))])
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bounds = WordHashes(), rings(percent, 1 << 40)
+        bounds = rings(percent, 1 << 40)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(start, 500), []
-                for doc, text in zip(part.column(0).to_pylist(), part.column(1).cast(pa.binary()).to_pylist()):
-                    found = shingle_set(text, words, hashes)
-                    points = meeting_points(found, percent, bounds, common).view(np.int64)
+                for doc, found in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), words)):
+                    points = meeting_points(found, percent, bounds, found[is_common[slots(found)]]).view(np.int64)
                     rows.append((doc, len(found), xxhash.xxh3_128_digest(found.tobytes()), points, parity_sketch(found)))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -189,11 +233,10 @@ def _features(words: int, percent: int, common: np.ndarray):
 
 def _shingles(words: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                found = [shingle_set(text, words, hashes).tobytes() for text in part.column(1).cast(pa.binary()).to_pylist()]
+                found = [shingles.tobytes() for shingles in shingle_sets(part.column(1), words)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "shingles"])
 
     return shingles
@@ -238,7 +281,7 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
     given = docs.select(F.col(quote_identifier(doc_id)).cast("long").alias("id"), F.col(quote_identifier(text)).alias("text"))
     given = given.where("id is not null")
     schema = "id long, size long, print binary, points array<long>, sketch array<long>"
-    sets = kept(spark, given.mapInArrow(_features(words, percent, common_shingles(given, words)), schema), "shingle-places")
+    sets = kept(spark, given.mapInArrow(_features(words, percent, common_slots(given, words)), schema), "shingle-places")
 
     # Equal sets are one point, named by the smallest id.
     points = sets.where("size > 0").groupBy("print").agg(F.min("id").alias("point"))

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,6 +118,14 @@ def test_sets_at_the_limit_always_meet(small, large):
         assert len(np.intersect1d(*places))
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    # One passage in 30 of 20,000 documents; a part of them would hold it too rarely to tell.
+    texts = spark.range(0, 20_000, 1, 4).selectExpr("id", "if(id % 667 = 0, 'a passage that many share', concat(id, ' of its own')) AS text")
+    is_common = jaccard_join.common_slots(texts, 5)
+    shared, own = jaccard_join.shingle_sets(pa.array(["a Passage that\nmany share ", "7 of its own"]), 5)
+    assert is_common[jaccard_join.slots(shared)].all() and not is_common[jaccard_join.slots(own)].any() and is_common.sum() == 1
+
+
 def test_mix_meets_targets(spark):
     texts = [None, ""] + ["w " * (1 + k * 37 % 90) for k in range(400)]
     rows = source_mixing.mix_sources(frame(spark, texts)).collect()
