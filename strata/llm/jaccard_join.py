@@ -316,16 +316,17 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80, text: str
         if labels is not None:  # what was linked before enters as one link for each document
             linked = linked.unionByName(labels.toDF("a", "b"))
         labels = kept(spark, connected_components(spark, linked), "components")
-        if many == 1:
-            far = measured.select("a", "b", (1 - F.col("shared") / F.col("either")).alias("away"))
-            far = far.unionByName(far.select(F.col("b").alias("a"), F.col("a").alias("b"), "away"))
-            members = members.drop("away").join(far.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "away"), ["id", "pivot"], "left")
-            # It stays null where the sizes alone ruled a link out.
-            members = members.withColumn("away", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")))
         members = members.drop("component").join(labels.withColumnRenamed("node", "id"), "id", "left")
         members = members.withColumn("component", F.coalesce("component", "id"))
         open_places = members.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        members = kept(spark, members.join(open_places.select("place"), "place", "left_semi"), "neighbourhoods")
+        members = members.join(open_places.select("place"), "place", "left_semi")
+        if many == 1:  # only members that stay get their distances
+            far = measured.select("a", "b", (1 - F.col("shared") / F.col("either")).alias("away"))
+            far = far.selectExpr("inline(array(struct(a AS id, b AS pivot, away), struct(b AS id, a AS pivot, away)))")
+            members = members.drop("away").join(far, ["id", "pivot"], "left")
+            # It stays null where the sizes alone ruled a link out.
+            members = members.withColumn("away", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("away")))
+        members = kept(spark, members, "neighbourhoods")
         largest = members.agg(F.max("members")).first()[0]
         if largest is None or many >= largest:
             break

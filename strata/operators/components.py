@@ -14,30 +14,32 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
 
     Each pass connects all neighbours of a node to the smallest of them, first
     upwards and then downwards, until every node hangs on its component's
-    smallest node directly.  Minima combine inside each task, so a node with
-    very many links costs no task more than others, and the passes grow with
-    the logarithm of the longest chain.  Every pass is written to the shared
-    folder, so a lost executor costs no earlier one.
+    smallest node directly; links that do so from the start need no pass.  Minima
+    combine inside each task, so a node with very many links costs no task more
+    than others, and the passes grow with the logarithm of the longest chain.
+    Every pass is written to the shared folder, so a lost executor costs no
+    earlier one.
+
+    Rows that give two are unfolded, not put together from two selections: these
+    would repeat all earlier joins, and each join costs the driver memory.
     """
     def stored(df: DataFrame) -> DataFrame:
         return write_and_read(spark, df, fresh_dir(spark, "links"))
 
     stars = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    while True:
-        both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    while not _hang_on_roots(stars):
+        both = stars.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         upward = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         upward = upward.distinct()
         least = upward.groupBy("a").agg(F.min("b").alias("low"))
-        met = upward.join(least, "a")
-        downward = met.select("a", F.col("low").alias("b")).unionByName(met.where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b")))
-        after = stored(downward.distinct())
-        # Done when every node has one link, to a node that has none: nothing is left to shorten.
-        ends = after.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
-        ends = ends.unionByName(after.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
-        unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
-        stars = after
-        if unfinished.isEmpty():
-            break
+        downward = upward.join(least, "a").selectExpr("inline(array(struct(a, low AS b), struct(b AS a, low AS b)))")
+        stars = stored(downward.where("a <> b").distinct())
     roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _hang_on_roots(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none: nothing is left to shorten."""
+    ends = links.selectExpr("inline(array(struct(a AS node, 1 AS up, 0 AS down), struct(b AS node, 0 AS up, 1 AS down)))")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()
