@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import struct
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -46,7 +45,7 @@ def pack_shard(doc_ids: list[int], lengths: list[int], tokens: np.ndarray) -> by
         ones = (tokens >> bit) & 1 == 1
         plane = zlib.compress(np.packbits(ones).tobytes(), 1)
         parts += [struct.pack("<Q", len(plane)), plane]
-        tokens = np.concatenate([tokens[~ones], tokens[ones]])
+        tokens = np.concatenate([tokens.compress(~ones), tokens.compress(ones)])
     return b"".join(parts)
 
 
@@ -127,19 +126,30 @@ class Shard:
 
 
 class WordTokens:
-    """Token ids by a ``tokenizers`` file.  White space separates its words, so each distinct word is encoded once."""
+    """Token ids by a ``tokenizers`` file.  White space separates its words, so each distinct word is encoded once.
+
+    New words are encoded together, one on each line, as calls for single words
+    take longer.  The line break, which no word holds, gets a token of its own
+    that shows where each word ends.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer.add_special_tokens([AddedToken("\n", normalized=False, special=True)])
+        self.line_break = self.tokenizer.token_to_id("\n")
 
     def _ids(self, words: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
         new = [word for word in words if word not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, array("I", e.ids).tobytes()) for word, e in zip(new, found))
+        if new:
+            (found,) = self.tokenizer.encode_batch_fast(["".join(f"{word}\n" for word in new)], add_special_tokens=False)
+            ids = np.array(found.ids, np.uint32)
+            ends, data = (4 * np.flatnonzero(ids == self.line_break)).tolist(), ids.tobytes()
+            starts = [0] + [end + 4 for end in ends[:-1]]
+            self.known.update(zip(new, [data[start:end] for start, end in zip(starts, ends)], strict=True))
         return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -147,7 +157,7 @@ class WordTokens:
         words = pc.ascii_split_whitespace(texts.fill_null(""))
         numbered = words.flatten().dictionary_encode()
         number = numbered.indices.to_numpy()
-        ids = self._ids(numbered.dictionary.to_pylist())
+        ids = self._ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.cumsum(sizes) - sizes
         held = sizes[number]

@@ -4,8 +4,10 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from strata.llm import cap_filters, secret_scan, token_shards, warc
 
@@ -28,6 +30,23 @@ def test_documents_come_back_in_order(spark, scratch):
     assert [(r.doc_id, r.start, r.n_tokens) for r in got] == [(1, 0, 1), (2, 1, 1), (3, 2, 3), (9, 5, 501)]
 
 
+def test_new_words_are_encoded_together_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words, plain, given = token_shards.WordTokens(path), Tokenizer.from_file(path), []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return encoder.encode_batch_fast(texts, **options)
+
+    encoder, words.tokenizer = words.tokenizer, Counting()
+    texts = ["It's a<|endoftext|>b, e\u0301 x\u00a0y", None, " \n\t", "\u0301 \u0301a\x85b it's\n\nIT'S 12", "a b, \x1f c"]
+    tokens, counts = words.encode(pa.array(texts), 2)
+    want = [plain.encode(text or "", add_special_tokens=False).ids + [2] for text in texts]
+    assert tokens.tolist() == sum(want, []) and counts.tolist() == list(map(len, want))
+    assert words.encode(pa.array(texts), 2)[0].tolist() == tokens.tolist() and len(given) == 1
+
+
 def test_captures_are_assembled_from_archives(spark, scratch):
     long = "<p>WARC/1.0\r\n\r\n" + "é" * 60
     pages = [(5, "http://a/\r\nx", long), (2, None, long), (3, "u", None), (4, "u", ""), (7, "u", "short"), (8, "u", "short")]
